@@ -1,0 +1,19 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are shipped to every task instead of shuffling the fact.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``dim`` for broadcast only when its measured row count is within ``max_rows``.
+
+    Above the bound the join is left to the planner (sort-merge, with adaptive
+    execution splitting skewed partitions).
+    """
+    n = dim.count()
+    return F.broadcast(dim) if n <= max_rows else dim
