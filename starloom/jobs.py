@@ -93,3 +93,21 @@ order_size_distribution = _report(reports.order_size_distribution)
 cohort_activity = _report(reports.cohort_activity)
 category_share_by_region = _report(reports.category_share_by_region)
 reconcile_totals = _report(reports.reconcile_totals)
+
+
+def _table(name: str, with_updates: bool = False):
+    from .tables import SPECS, conform
+
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return conform(star(spark, folder, with_updates)[name], SPECS[name])
+    run.__name__ = name
+    run.__doc__ = f"The stored {name} table after the full load of the extract."
+    return run
+
+
+dim_date = _table("dim_date")
+dim_customer = _table("dim_customer")
+dim_product = _table("dim_product")
+dim_geography = _table("dim_geography")
+dim_ship_mode = _table("dim_ship_mode")
+fact_order_lines = _table("fact_order_lines")
