@@ -111,3 +111,106 @@ dim_product = _table("dim_product")
 dim_geography = _table("dim_geography")
 dim_ship_mode = _table("dim_ship_mode")
 fact_order_lines = _table("fact_order_lines")
+
+
+# -- extract audits -----------------------------------------------------------
+
+_assessed: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def assessed_extract(spark: SparkSession, folder: str, name: str = "order_lines") -> DataFrame:
+    """The validated extract (checkpointed once per session)."""
+    from .sources.extract import assess_extract
+    key = (spark.sparkContext.applicationId, folder, name)
+    with _lock:
+        if key not in _assessed:
+            _assessed[key] = assess_extract(read_extract_table(spark, table_path(folder, name)))
+        return _assessed[key]
+
+
+def read_order_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order lines, one per valid row id."""
+    from .sources.extract import valid_lines
+    return valid_lines(assessed_extract(spark, folder))
+
+
+def validate_order_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine findings: one row per failing (row_id, column) with the reason."""
+    from .sources.extract import rejected_values
+    return rejected_values(assessed_extract(spark, folder))
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls and empty strings per column of the raw extract."""
+    from .sources.extract import null_counts as counts
+    return counts(read_extract_table(spark, table_path(folder, "order_lines")))
+
+
+def duplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Row ids delivered more than once and whether the copies agree."""
+    from .sources.extract import duplicate_source_rows as dups
+    return dups(assessed_extract(spark, folder))
+
+
+def ambiguous_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.checks import ambiguous_natural_keys as find
+    return find(read_order_extract(spark, folder))
+
+
+def attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.checks import attribute_conflicts as find
+    return find(read_order_extract(spark, folder))
+
+
+def unresolved_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Update lines whose customer, product, place or ship mode the stored star lacks."""
+    from .plans.checks import unresolved_lookups as count
+    from .sources.extract import valid_lines
+    return count(star(spark, folder), valid_lines(assessed_extract(spark, folder, "order_line_updates")))
+
+
+# -- loads and their outcomes -------------------------------------------------
+
+def load_star_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count per table of the full load."""
+    from .plans.star import _counts
+    from .tables import STAR_TABLES
+    wh = Warehouse(spark, star_root(spark, folder))
+    return _counts(wh, {t.name: "L000001" for t in STAR_TABLES})
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys inserted, updated, unchanged or untouched per table by the second load."""
+    from .plans.star import LOAD_REPORT
+    wh = Warehouse(spark, star_root(spark, folder, with_updates=True))
+    return wh.read(LOAD_REPORT, "L000002")
+
+
+insert_missing_dates = _table("dim_date", with_updates=True)
+upsert_customers = _table("dim_customer", with_updates=True)
+upsert_products = _table("dim_product", with_updates=True)
+upsert_geography = _table("dim_geography", with_updates=True)
+incremental_fact = _table("fact_order_lines", with_updates=True)
+
+
+def _before_after(spark: SparkSession, folder: str) -> tuple[Star, Star]:
+    wh = Warehouse(spark, star_root(spark, folder, with_updates=True))
+    return open_star(wh, "L000001"), open_star(wh, "L000002")
+
+
+def fact_changes_between_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.changes import fact_changes
+    before, after = _before_after(spark, folder)
+    return fact_changes(before.fact_order_lines, after.fact_order_lines)
+
+
+def segment_changes_between_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.changes import segment_changes
+    before, after = _before_after(spark, folder)
+    return segment_changes(before.dim_customer, after.dim_customer)
+
+
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.changes import restated_months as restated
+    before, after = _before_after(spark, folder)
+    return restated(before.fact_order_lines, after.fact_order_lines)

@@ -24,6 +24,7 @@ from ..tables import (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SH
                       DIMENSIONS, FACT_LOOKUPS, FACT_ORDER_LINES, STAR_TABLES, TableSpec, conform)
 
 QUARANTINE = "quarantine_order_lines"
+LOAD_REPORT = "load_report"
 OUTCOMES = ("inserted", "updated", "unchanged", "untouched")
 
 # Bloom filters on the fact's lookup columns, so key lookups skip row groups.
@@ -258,4 +259,6 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
                                  "table_name string, outcome string")
     full = (grid.join(counts, ["table_name", "outcome"], "left")
             .select("table_name", "outcome", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
-    return full.unionByName(rejected.select("table_name", "outcome", F.col("rows").cast("bigint")))
+    report = full.unionByName(rejected.select("table_name", "outcome", F.col("rows").cast("bigint")))
+    wh.write(report.coalesce(1), LOAD_REPORT, load_id)
+    return wh.read(LOAD_REPORT, load_id)

@@ -102,16 +102,19 @@ def assess_extract(raw: DataFrame) -> DataFrame:
     """One row per distinct line (raw text) with ``_copies`` and ``_problems``.
 
     ``_copies`` counts the distinct rows sharing the ``row_id`` (more than one is a
-    conflict); ``_problems`` lists (column_name, reason, value) for values the star
+    conflict), ``_rows`` all delivered rows with it, ``_dups`` the copies of this
+    exact row; ``_problems`` lists (column_name, reason, value) for values the star
     cannot hold. The output is checkpointed, range-partitioned and sorted by
     row_id; values are parsed afterwards by ``valid_lines``.
     """
     ensure_checkpointing(raw.sparkSession)
-    distinct_rows = raw.select(*EXTRACT_COLUMNS).repartitionByRange("row_id").dropDuplicates()
+    distinct_rows = (raw.select(*EXTRACT_COLUMNS).repartitionByRange("row_id")
+                     .groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_dups")))
     per_id = Window.partitionBy("row_id")
     checks = [value_problem(c) for c in EXTRACT_TEXT_COLUMNS]
     assessed = (distinct_rows
                 .withColumn("_copies", F.count(F.lit(1)).over(per_id))
+                .withColumn("_rows", F.sum("_dups").over(per_id))
                 .withColumn("_problems", F.filter(F.array(*checks), lambda p: p.isNotNull()))
                 .sortWithinPartitions("row_id"))
     return assessed.checkpoint(eager=True)
@@ -152,3 +155,24 @@ def rejected_row_ids(assessed: DataFrame) -> DataFrame:
     """Distinct row_ids with any invalid line."""
     return (assessed.where((F.col("_copies") > 1) | (F.size("_problems") > 0))
             .select("row_id").distinct())
+
+
+def duplicate_source_rows(assessed: DataFrame) -> DataFrame:
+    """Row ids delivered more than once: how many rows, and whether all copies agree."""
+    return (assessed.where(F.col("_rows") > 1).groupBy("row_id")
+            .agg(F.max("_rows").cast("bigint").alias("copies"),
+                 (F.count(F.lit(1)) == 1).alias("identical")))
+
+
+def null_counts(raw: DataFrame) -> DataFrame:
+    """Nulls and empty strings per column of the raw extract, in one pass."""
+    aggs = []
+    for c in EXTRACT_COLUMNS:
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
+        empty = F.lit(0) if c == "row_id" else F.count_if(F.col(c) == "")
+        aggs.append(empty.cast("bigint").alias(f"e_{c}"))
+    wide = raw.agg(*aggs)
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("null_count"),
+                 F.col(f"e_{c}").alias("empty_count")) for c in EXTRACT_COLUMNS])).alias("r")
+    ).select("r.*")
