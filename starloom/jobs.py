@@ -214,3 +214,77 @@ def restated_months(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.changes import restated_months as restated
     before, after = _before_after(spark, folder)
     return restated(before.fact_order_lines, after.fact_order_lines)
+
+
+# -- enrichment ---------------------------------------------------------------
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.feed import read_feed_table
+    return read_feed_table(spark, table_path(folder, "note_feed_files"))
+
+
+def read_note_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per note of every readable feed file, raw values, in feed order."""
+    from .sources.feed import feed_notes
+    return feed_notes(_feed(spark, folder)).orderBy("file_name", "entry_pos", "note_pos")
+
+
+def feed_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed files that are not one JSON array, with the reason."""
+    from .sources.feed import rejected_files
+    return rejected_files(_feed(spark, folder))
+
+
+def notes_root(spark: SparkSession, folder: str) -> str:
+    """Run the enrichment load once per session; return its warehouse root."""
+    from .plans.enrich import DEFAULT_AS_OF
+    from .plans.notes_load import load_product_notes
+    key = (spark.sparkContext.applicationId, folder, "notes")
+    with _lock:
+        if key in _loaded:
+            return _loaded[key]
+    dim_product = star(spark, folder).dim_product
+    root = warehouse_root(spark, folder, "notes")
+    wh = Warehouse(spark, root)
+    if wh.current_load() is None:
+        load_product_notes(spark, _feed(spark, folder), dim_product, root, DEFAULT_AS_OF, load_id="L000001")
+    with _lock:
+        _loaded[key] = root
+    return root
+
+
+def _notes_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return Warehouse(spark, notes_root(spark, folder)).table(name)
+
+
+def load_product_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The product notes table after the enrichment load (as of 2024-01-01)."""
+    return _notes_table(spark, folder, "dim_product_recommendations")
+
+
+def product_note_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed note the enrichment load skipped, with the reason."""
+    return _notes_table(spark, folder, "quarantine_notes")
+
+
+def feed_entry_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.enrich import entry_resolution
+    from .sources.feed import feed_entries
+    return entry_resolution(feed_entries(_feed(spark, folder)), star(spark, folder).dim_product)
+
+
+def notes_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.enrich import notes_by_type as count
+    return count(load_product_notes(spark, folder))
+
+
+def noted_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.enrich import noted_product_sales as sales
+    s = star(spark, folder)
+    return sales(load_product_notes(spark, folder), s.dim_product, s.fact_order_lines)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per table and rule over the loaded star and notes; all zero when sound."""
+    from .plans.checks import constraint_violations as check
+    return check(star(spark, folder), load_product_notes(spark, folder))
