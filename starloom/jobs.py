@@ -288,3 +288,43 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per table and rule over the loaded star and notes; all zero when sound."""
     from .plans.checks import constraint_violations as check
     return check(star(spark, folder), load_product_notes(spark, folder))
+
+
+# -- estimates, affinity and models -------------------------------------------
+
+def _star_job(fn_name: str, module: str, **params):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        import importlib
+        fn = getattr(importlib.import_module(f".plans.{module}", __package__), fn_name)
+        return fn(star(spark, folder), **params)
+    run.__name__ = fn_name
+    return run
+
+
+approx_orders_by_year = _star_job("approx_orders_by_year", "estimates")
+approx_customers_by_region = _star_job("approx_customers_by_region", "estimates")
+approx_days_to_ship_quantiles = _star_job("approx_days_to_ship_quantiles", "estimates")
+sampled_revenue_estimate = _star_job("sampled_revenue_estimate", "estimates")
+forecast_monthly_sales = _star_job("forecast_monthly_sales", "models")
+predict_loss_lines = _star_job("predict_loss_lines", "models")
+customer_segmentation = _star_job("customer_segmentation", "models")
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids on at least 1% of valid lines, with their line counts."""
+    from .plans.estimates import approx_top_products as top
+    return top(read_order_extract(spark, folder))
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product ids ordered together in at least three orders."""
+    from .plans.affinity import product_affinity as pairs
+    return pairs(read_order_extract(spark, folder))
+
+
+def write_star_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact as laid out: partitioned by order year, clustered by date and keys."""
+    from pyspark.sql import functions as F
+    from .tables import FACT_ORDER_LINES
+    fact = star(spark, folder).fact_order_lines
+    return fact.select(F.col("order_year").cast("smallint").alias("order_year"), *FACT_ORDER_LINES.columns)
