@@ -328,3 +328,67 @@ def write_star_layout(spark: SparkSession, folder: str) -> DataFrame:
     from .tables import FACT_ORDER_LINES
     fact = star(spark, folder).fact_order_lines
     return fact.select(F.col("order_year").cast("smallint").alias("order_year"), *FACT_ORDER_LINES.columns)
+
+
+# -- streams ------------------------------------------------------------------
+
+def _stream_path(folder: str, name: str) -> tuple[str, str]:
+    """A file-stream path (glob) and base path for one stored table file."""
+    base = folder.rstrip("/")
+    return f"{base}/{name}.parque[t]", base
+
+
+def _run_stream(spark: SparkSession, folder: str, purpose: str, start) -> Warehouse:
+    key = (spark.sparkContext.applicationId, folder, purpose)
+    with _lock:
+        root = _loaded.get(key)
+    if root is None:
+        root = warehouse_root(spark, folder, purpose)
+        query = start(root, f"{root}/_checkpoint")
+        query.awaitTermination()
+        with _lock:
+            _loaded[key] = root
+    return Warehouse(spark, root)
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, lines and orders per order date, kept current as extract lines stream in."""
+    from .streaming.orders import read_stream, run_daily_revenue
+    path, base = _stream_path(folder, "order_lines")
+    wh = _run_stream(spark, folder, "stream-daily", lambda root, ck: run_daily_revenue(
+        spark, read_stream(spark, path, base), root, ck))
+    return wh.table("daily_revenue")
+
+
+def stream_order_lines_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The star kept current from streamed extract lines, shown by natural keys."""
+    from .streaming.orders import open_stream_star, read_stream, run_star_stream, star_lines
+    path, base = _stream_path(folder, "order_lines")
+    wh = _run_stream(spark, folder, "stream-star", lambda root, ck: run_star_stream(
+        spark, read_stream(spark, path, base), root, ck))
+    return star_lines(open_stream_star(spark, wh.root)).select(
+        "source_row_id", "order_id", "order_date", "ship_date", "customer_id", "product_id", "product_name",
+        "postal_code", "city", "ship_mode", "sales", "quantity", "discount", "profit", "days_to_ship")
+
+
+def stream_updates_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The later extract streamed onto the stored star, shown by natural keys."""
+    from .streaming.orders import open_stream_star, read_stream, run_star_stream, star_lines
+    path, base_path = _stream_path(folder, "order_line_updates")
+    base = star(spark, folder)
+    wh = _run_stream(spark, folder, "stream-updates", lambda root, ck: run_star_stream(
+        spark, read_stream(spark, path, base_path), root, ck, base=base))
+    return star_lines(open_stream_star(spark, wh.root)).select(
+        "source_row_id", "order_id", "order_date", "ship_date", "customer_id", "segment", "product_id",
+        "product_name", "sub_category", "ship_mode", "quantity", "sales")
+
+
+def stream_note_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The notes table kept equal to the batch enrichment load as feed files stream in."""
+    from .streaming.feed import read_feed_stream, run_note_stream
+    path, base = _stream_path(folder, "note_feed_files")
+    dim_product = star(spark, folder).dim_product
+    wh = _run_stream(spark, folder, "stream-notes", lambda root, ck: run_note_stream(
+        spark, read_feed_stream(spark, path, base), dim_product, root, ck))
+    return wh.table("dim_product_recommendations").select(
+        "product_key", "recommendation_type", "source_url", "recommendation_text", "recommendation_date")
