@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,21 @@ MAX_NUMBERED_PARTITIONS = 1_000_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that computes ``df`` once.
+
+    A checkpoint writes its input in a second job; persisting first lets that job
+    read the computed partitions instead of recomputing them. The checkpoint cuts
+    lineage, so lost executors never trigger recomputation from the sources.
+    """
+    ensure_checkpointing(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def keep_first(df: DataFrame, key: Sequence[str], order_col: str,
                attrs: Sequence[str], first_col: str = "first_row_id") -> DataFrame:
     """One row per ``key``: the attributes of the row with the lowest ``order_col``.
@@ -62,9 +78,7 @@ def dense_keys(df: DataFrame, order_cols: Sequence[str], key_name: str, start: i
     order, sort within partitions, checkpoint (so partitioning is fixed), then
     offset each partition by the counts of the partitions before it.
     """
-    ensure_checkpointing(df.sparkSession)
-    ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
     return number_sorted(ranged, key_name, start)
 
 
@@ -104,7 +118,8 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, natural_key: Sequence[str],
     merged = joined.select(
         *key_cols, *natural_key,
         *[F.when(take_new, F.col(f"_new_{a}")).otherwise(F.col(f"_old_{a}")).alias(a) for a in attrs],
-        "_order", outcome.alias("_outcome")).checkpoint(eager=True)
+        "_order", outcome.alias("_outcome"))
+    merged = materialize(merged)
     kept = merged.where(F.col("_outcome") != "inserted").drop("_order")
     if not key_name:
         return kept.unionByName(merged.where(F.col("_outcome") == "inserted").drop("_order"))

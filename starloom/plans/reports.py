@@ -19,7 +19,8 @@ from ..operators.joins import bounded
 from ..tables import SUM_MONEY
 from .star import Star
 
-ORDER_YEAR = year_of_key(F.col("order_date_key"))
+def _order_year():
+    return year_of_key(F.col("order_date_key"))
 
 
 def _with_dim(star: Star, dim: str, key: str, *cols: str) -> DataFrame:
@@ -54,7 +55,7 @@ def sales_by_region(star: Star) -> DataFrame:
 
 
 def sales_by_year(star: Star) -> DataFrame:
-    return (star.fact_order_lines.groupBy(ORDER_YEAR.alias("year"))
+    return (star.fact_order_lines.groupBy(_order_year().alias("year"))
             .agg(money_sum("sales").alias("total_sales"), orders_count().alias("orders"))
             .orderBy("year"))
 
@@ -96,7 +97,7 @@ def placed_vs_shipped(star: Star, year: int = 2016) -> DataFrame:
 
 def placed_vs_shipped_by_year(star: Star) -> DataFrame:
     fact = star.fact_order_lines
-    placed = fact.groupBy(ORDER_YEAR.alias("year")).agg(
+    placed = fact.groupBy(_order_year().alias("year")).agg(
         orders_count().alias("placed_orders"), money_sum("sales").alias("placed_sales"))
     shipped = fact.groupBy(year_of_key(F.col("ship_date_key")).alias("year")).agg(
         orders_count().alias("shipped_orders"), money_sum("sales").alias("shipped_sales"))
@@ -157,7 +158,7 @@ def ship_date_outliers(star: Star, max_days: int = 30) -> DataFrame:
 
 def monthly_sales_by_category(star: Star) -> DataFrame:
     return (_with_dim(star, "dim_product", "product_key", "category")
-            .groupBy(ORDER_YEAR.alias("year"), month_of_key(F.col("order_date_key")).alias("month_num"),
+            .groupBy(_order_year().alias("year"), month_of_key(F.col("order_date_key")).alias("month_num"),
                      "category")
             .agg(money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"),
                  orders_count().alias("orders"))
@@ -174,7 +175,7 @@ def sales_by_state(star: Star) -> DataFrame:
 
 def sales_by_ship_mode(star: Star) -> DataFrame:
     return (_with_dim(star, "dim_ship_mode", "ship_mode_key", "ship_mode")
-            .groupBy("ship_mode", ORDER_YEAR.alias("year"))
+            .groupBy("ship_mode", _order_year().alias("year"))
             .agg(orders_count().alias("orders"), units_sum().alias("units"),
                  money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"))
             .orderBy("ship_mode", "year"))
@@ -215,7 +216,7 @@ def customer_recency_frequency(star: Star, as_of=None) -> DataFrame:
 
 
 def _region_year_sales(star: Star) -> DataFrame:
-    per_key = star.fact_order_lines.groupBy("geography_key", ORDER_YEAR.alias("year")).agg(
+    per_key = star.fact_order_lines.groupBy("geography_key", _order_year().alias("year")).agg(
         F.sum("sales").alias("s"))
     return (per_key.join(bounded(star.dim_geography.select("geography_key", "region")), "geography_key")
             .groupBy("region", "year").agg(money_sum("s").alias("total_sales")))
@@ -233,7 +234,7 @@ def yoy_growth_by_region(star: Star) -> DataFrame:
 
 def cumulative_sales_by_month(star: Star) -> DataFrame:
     monthly = star.fact_order_lines.groupBy(
-        ORDER_YEAR.alias("year"), month_of_key(F.col("order_date_key")).alias("month_num")).agg(
+        _order_year().alias("year"), month_of_key(F.col("order_date_key")).alias("month_num")).agg(
         money_sum("sales").alias("month_sales"))
     ytd = Window.partitionBy("year").orderBy("month_num").rowsBetween(Window.unboundedPreceding, 0)
     return (monthly.withColumn("year_to_date_sales", F.sum("month_sales").over(ytd).cast(SUM_MONEY))
@@ -251,7 +252,7 @@ def weekend_vs_weekday_sales(star: Star) -> DataFrame:
 
 def quarterly_sales_by_region(star: Star) -> DataFrame:
     per_key = star.fact_order_lines.groupBy(
-        "geography_key", ORDER_YEAR.alias("year"), quarter_of_key(F.col("order_date_key")).alias("quarter")
+        "geography_key", _order_year().alias("year"), quarter_of_key(F.col("order_date_key")).alias("quarter")
     ).agg(F.sum("sales").alias("s"), F.sum("profit").alias("p"))
     joined = per_key.join(bounded(star.dim_geography.select("geography_key", "region")), "geography_key")
     return (joined.rollup("region", "year", "quarter")
@@ -285,7 +286,7 @@ def order_size_distribution(star: Star) -> DataFrame:
 
 
 def cohort_activity(star: Star) -> DataFrame:
-    per_year = star.fact_order_lines.groupBy("customer_key", ORDER_YEAR.alias("order_year")).agg(
+    per_year = star.fact_order_lines.groupBy("customer_key", _order_year().alias("order_year")).agg(
         F.sum("sales").alias("s"))
     cohorts = per_year.groupBy("customer_key").agg(F.min("order_year").alias("cohort_year"))
     sizes = cohorts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -312,7 +313,7 @@ def reconcile_totals(star: Star) -> DataFrame:
     fact = star.fact_order_lines
     breakdowns = {
         "region": _with_dim(star, "dim_geography", "geography_key", "region").groupBy("region"),
-        "year": fact.groupBy(ORDER_YEAR.alias("year")),
+        "year": fact.groupBy(_order_year().alias("year")),
         "category": _with_dim(star, "dim_product", "product_key", "category").groupBy("category"),
         "segment": fact.join(star.dim_customer.select("customer_key", "segment"), "customer_key")
                        .groupBy("segment"),

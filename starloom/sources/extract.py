@@ -14,11 +14,14 @@ the valid lines, the quarantine and the fact numbering all reuse one shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import parse_mdy
+from ..operators.keyed import materialize
 from ..session import ensure_checkpointing
 from ..tables import (CSV_HEADERS, EXTRACT_COLUMNS, EXTRACT_TEXT_COLUMNS, FRACTION,
                       MONEY, TYPED_LINE_COLUMNS)
@@ -103,8 +106,8 @@ def assess_extract(raw: DataFrame) -> DataFrame:
 
     ``_copies`` counts the distinct rows sharing the ``row_id`` (more than one is a
     conflict), ``_rows`` all delivered rows with it, ``_dups`` the copies of this
-    exact row; ``_problems`` lists (column_name, reason, value) for values the star
-    cannot hold. The output is checkpointed, range-partitioned and sorted by
+    exact row; ``_problems`` holds (column_name, reason, value) per column, null where
+    the value fits, and ``_valid`` is true when every value fits. The output is checkpointed, range-partitioned and sorted by
     row_id; values are parsed afterwards by ``valid_lines``.
     """
     ensure_checkpointing(raw.sparkSession)
@@ -115,14 +118,15 @@ def assess_extract(raw: DataFrame) -> DataFrame:
     assessed = (distinct_rows
                 .withColumn("_copies", F.count(F.lit(1)).over(per_id))
                 .withColumn("_rows", F.sum("_dups").over(per_id))
-                .withColumn("_problems", F.filter(F.array(*checks), lambda p: p.isNotNull()))
+                .withColumn("_problems", F.array(*checks))
+                .withColumn("_valid", reduce(lambda a, b: a & b, [c.isNull() for c in checks]))
                 .sortWithinPartitions("row_id"))
-    return assessed.checkpoint(eager=True)
+    return materialize(assessed)
 
 
 def valid_lines(assessed: DataFrame) -> DataFrame:
     """Typed lines that the star can hold: one per row_id, no conflict, no bad value."""
-    return (assessed.where((F.col("_copies") == 1) & (F.size("_problems") == 0))
+    return (assessed.where((F.col("_copies") == 1) & F.col("_valid"))
             .select(*typed_columns()))
 
 
@@ -132,8 +136,8 @@ def rejected_values(assessed: DataFrame) -> DataFrame:
     Columns whose copies differ get reason 'conflict' with a null value; other
     columns of a conflicting row_id are checked like any line.
     """
-    single = (assessed.where(F.col("_copies") == 1)
-              .select("row_id", F.explode("_problems").alias("p"))
+    single = (assessed.where((F.col("_copies") == 1) & ~F.col("_valid"))
+              .select("row_id", F.explode("_problems").alias("p")).where(F.col("p").isNotNull())
               .select("row_id", "p.column_name", "p.reason", "p.value"))
     multi = assessed.where(F.col("_copies") > 1)
     variants = multi.groupBy("row_id").agg(*[
@@ -144,7 +148,7 @@ def rejected_values(assessed: DataFrame) -> DataFrame:
         .where(F.col("column_name").isNotNull()))
     conflicts = differing.select("row_id", "column_name", F.lit("conflict").alias("reason"),
                                  F.lit(None).cast("string").alias("value"))
-    agreed = (multi.select("row_id", F.explode("_problems").alias("p"))
+    agreed = (multi.select("row_id", F.explode("_problems").alias("p")).where(F.col("p").isNotNull())
               .select("row_id", "p.column_name", "p.reason", "p.value")
               .join(differing, ["row_id", "column_name"], "left_anti")
               .dropDuplicates(["row_id", "column_name"]))
@@ -153,7 +157,7 @@ def rejected_values(assessed: DataFrame) -> DataFrame:
 
 def rejected_row_ids(assessed: DataFrame) -> DataFrame:
     """Distinct row_ids with any invalid line."""
-    return (assessed.where((F.col("_copies") > 1) | (F.size("_problems") > 0))
+    return (assessed.where((F.col("_copies") > 1) | ~F.col("_valid"))
             .select("row_id").distinct())
 
 
