@@ -121,9 +121,9 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, natural_key: Sequence[str],
         "_order", outcome.alias("_outcome"))
     merged = materialize(merged)
     kept = merged.where(F.col("_outcome") != "inserted").drop("_order")
-    if not key_name:
-        return kept.unionByName(merged.where(F.col("_outcome") == "inserted").drop("_order"))
+    inserted = merged.where(F.col("_outcome") == "inserted")
+    if not key_name or inserted.limit(1).count() == 0:
+        return kept.unionByName(inserted.drop("_order"))
     top = stored.agg(F.max(key_name)).first()[0] or 0
-    new = dense_keys(merged.where(F.col("_outcome") == "inserted").drop(key_name),
-                     ["_order"], key_name, start=int(top)).drop("_order")
+    new = dense_keys(inserted.drop(key_name), ["_order"], key_name, start=int(top)).drop("_order")
     return kept.unionByName(new)

@@ -11,13 +11,14 @@ loads a later, overlapping extract onto the current star. Both
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_columns, date_key, days_between, year_of_key
-from ..operators.keyed import dense_keys, keep_first, merge_keyed, number_sorted
+from ..operators.keyed import dense_keys, keep_first, materialize, merge_keyed, number_sorted
 from ..sources.extract import assess_extract, rejected_row_ids, rejected_values, valid_lines
 from ..sources.warehouse import Warehouse, input_fingerprint
 from ..tables import (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SHIP_MODE,
@@ -36,6 +37,12 @@ FACT_WRITE_OPTIONS = {
 }
 
 
+def in_parallel(fn, items: list, workers: int = 4) -> list:
+    """Run independent Spark jobs from several threads so small jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 class LookupMissError(ValueError):
     """A fact line whose customer, product, place or ship mode has no dimension row."""
 
@@ -176,9 +183,10 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str
 
     if QUARANTINE in wanted and not wh.is_published(QUARANTINE, load_id, fingerprint):
         wh.write(rejected_values(lines()), QUARANTINE, load_id, fingerprint)
-    for spec in DIMENSIONS:
-        if spec.name in wanted and not wh.is_published(spec.name, load_id, fingerprint):
-            wh.write(build_dimension(valid_lines(lines()), spec), spec.name, load_id, fingerprint)
+    todo = [s for s in DIMENSIONS if s.name in wanted and not wh.is_published(s.name, load_id, fingerprint)]
+    if todo:
+        valid = valid_lines(lines())
+        in_parallel(lambda spec: wh.write(build_dimension(valid, spec), spec.name, load_id, fingerprint), todo)
     if FACT_ORDER_LINES.name in wanted and not wh.is_published(FACT_ORDER_LINES.name, load_id, fingerprint):
         missing = [s.name for s in DIMENSIONS if not wh.is_published(s.name, load_id, fingerprint)]
         if missing:
@@ -223,9 +231,7 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
     lines = valid_lines(assessed)
     wh.write(rejected_values(assessed), QUARANTINE, load_id)
 
-    reports = []
-    new_dims = {}
-    for spec in DIMENSIONS:
+    def merge_dimension(spec: TableSpec) -> DataFrame:
         if spec is DIM_DATE:
             batch = calendar_from_lines(lines).withColumn("_ord", F.col("date_key"))
             merged = merge_keyed(stored.dim_date, batch, ["date_key"],
@@ -237,10 +243,11 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
                                  spec.surrogate_key, "first_row_id",
                                  overwrite=spec is not DIM_SHIP_MODE)
         wh.write(conform(merged, spec), spec.name, load_id)
-        reports.append(_outcome_counts(spec.name, merged))
-        new_dims[spec.name] = wh.read(spec.name, load_id)
+        return _outcome_counts(spec.name, merged)
 
-    batch_fact = resolve_keys(fact_columns(lines), new_dims)
+    reports = in_parallel(merge_dimension, list(DIMENSIONS))
+    new_dims = {spec.name: wh.read(spec.name, load_id) for spec in DIMENSIONS}
+    batch_fact = materialize(resolve_keys(fact_columns(lines), new_dims))
     _check_lookups(batch_fact)
     attrs = [c for c in FACT_ORDER_LINES.columns if c not in ("order_line_key", "source_row_id")]
     stored_fact = conform(stored.fact_order_lines, FACT_ORDER_LINES)
