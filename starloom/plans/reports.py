@@ -190,9 +190,8 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
     per_customer = star.fact_order_lines.groupBy("customer_key").agg(
         money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"),
         orders_count().alias("orders"))
-    cutoff = (per_customer.orderBy(F.desc("total_sales")).limit(k)
-              .agg(F.min("total_sales").alias("_cut")))
-    leaders = per_customer.crossJoin(F.broadcast(cutoff)).where(F.col("total_sales") >= F.col("_cut"))
+    cut = per_customer.orderBy(F.desc("total_sales")).limit(k).agg(F.min("total_sales")).first()[0]
+    leaders = per_customer.where(F.col("total_sales") >= F.lit(cut)) if cut is not None else per_customer
     return (leaders.join(star.dim_customer, "customer_key")
             .select("customer_id", "customer_name", "segment", "total_sales", "total_profit", "orders")
             .orderBy(F.desc("total_sales"), "customer_id").limit(k))
@@ -204,11 +203,9 @@ def customer_recency_frequency(star: Star, as_of=None) -> DataFrame:
         F.min("order_date_key").alias("first_key"), F.max("order_date_key").alias("last_key"),
         orders_count().alias("orders"), money_sum("sales").alias("total_sales"))
     if as_of is None:
-        ref = fact.agg(F.date_add(key_to_date(F.max("order_date_key")), 1).alias("_as_of"))
-    else:
-        ref = fact.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
+        as_of = fact.agg(F.date_add(key_to_date(F.max("order_date_key")), 1)).first()[0]
     return (per_customer.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key")
-            .crossJoin(F.broadcast(ref))
+            .withColumn("_as_of", F.lit(as_of).cast("date"))
             .select("customer_id", key_to_date(F.col("first_key")).alias("first_order_date"),
                     key_to_date(F.col("last_key")).alias("last_order_date"),
                     F.datediff(F.col("_as_of"), key_to_date(F.col("last_key"))).alias("recency_days"),
@@ -324,7 +321,7 @@ def reconcile_totals(star: Star) -> DataFrame:
                  .agg(F.sum("g").cast(SUM_MONEY).alias("breakdown_total"))
                  .select(F.lit(name).alias("breakdown"), "breakdown_total"))
         parts = total if parts is None else parts.unionByName(total)
-    grand = fact.agg(money_sum("sales").alias("grand_total"))
-    return (parts.crossJoin(F.broadcast(grand))
+    grand = fact.agg(money_sum("sales")).first()[0]
+    return (parts.withColumn("grand_total", F.lit(grand).cast(SUM_MONEY))
             .select("breakdown", "breakdown_total", "grand_total",
                     (F.col("breakdown_total") - F.col("grand_total")).cast(SUM_MONEY).alias("difference")))

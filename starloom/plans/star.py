@@ -141,7 +141,7 @@ def _write_fact(wh: Warehouse, fact: DataFrame, version: str, fingerprint: str)
     path = wh.write(laid_out, FACT_ORDER_LINES.name, version, fingerprint,
                     partition_by=["order_year"], options=FACT_WRITE_OPTIONS, publish=False)
     _check_lookups(wh.spark.read.parquet(path))
-    wh.publish(FACT_ORDER_LINES.name, version, fingerprint)
+    wh.publish(FACT_ORDER_LINES.name, version, fingerprint, path)
 
 
 def _counts(wh: Warehouse, versions: dict[str, str]) -> DataFrame:

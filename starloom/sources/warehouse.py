@@ -2,12 +2,14 @@
 
 Layout under a root folder (any Hadoop file system):
 
-    <root>/<table>/<load_id>/            one version of a table (Parquet files)
-    <root>/<table>/<load_id>/_PUBLISHED  written last; holds the input fingerprint
-    <root>/_manifests/<load_id>.json     the committed star: table -> version
-
-A load writes new versions and never overwrites a version that it reads. A table
-without its marker is unfinished and never read; the manifest is written after
+    <root>/<table>/<load_id>/a-<attempt>/  one write attempt of a table version (Parquet)
+    <root>/<table>/<load_id>/_PUBLISHED    written last; names the finished attempt
+                                           and holds the input fingerprint
+    <root>/_manifests/<load_id>.json       the committed star: table -> version
+
+Every write goes to a new attempt folder and nothing is ever deleted or
+overwritten: a table without its marker is unfinished and never read, and a
+retried write simply starts another attempt. The manifest is written after
 every table is published, so a failed load leaves the previous star current.
 Re-running a load with the same id and fingerprint skips published tables.
 """
@@ -15,6 +17,7 @@ Re-running a load with the same id and fingerprint skips published tables.
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,34 +71,49 @@ class Warehouse:
     def path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{version}"
 
-    def is_published(self, table: str, version: str, fingerprint: str | None = None) -> bool:
+    def _marker(self, table: str, version: str) -> dict | None:
         marker = f"{self.path(table, version)}/{MARKER}"
         if not self._exists(marker):
-            return False
-        return fingerprint is None or self._read_text(marker).strip() == fingerprint
+            return None
+        return json.loads(self._read_text(marker))
+
+    def is_published(self, table: str, version: str, fingerprint: str | None = None) -> bool:
+        m = self._marker(table, version)
+        return m is not None and (fingerprint is None or m["fingerprint"] == fingerprint)
+
+    def data_path(self, table: str, version: str) -> str:
+        """Folder of the published attempt of a table version."""
+        m = self._marker(table, version)
+        if m is None:
+            raise FileNotFoundError(f"{table} version {version} is not published")
+        return f"{self.path(table, version)}/{m['attempt']}"
 
     def write(self, df: DataFrame, table: str, version: str, fingerprint: str = "",
               partition_by: Iterable[str] = (), options: dict[str, str] | None = None,
               publish: bool = True) -> str:
-        """Write one table version (replacing any unfinished attempt) and publish it."""
-        path = self.path(table, version)
-        writer = df.write.mode("overwrite")
+        """Write one table version into a new attempt folder; publish it unless asked not to.
+
+        Returns the attempt folder, which stays invisible to readers until published.
+        """
+        attempt = f"a-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path(table, version)}/{attempt}"
+        writer = df.write.mode("errorifexists")
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         if publish:
-            self.publish(table, version, fingerprint)
+            self.publish(table, version, fingerprint, path)
         return path
 
-    def publish(self, table: str, version: str, fingerprint: str = "") -> None:
-        self._write_text(f"{self.path(table, version)}/{MARKER}", fingerprint)
+    def publish(self, table: str, version: str, fingerprint: str = "", attempt_path: str = "") -> None:
+        attempt = attempt_path.rstrip("/").rsplit("/", 1)[-1]
+        self._write_text(f"{self.path(table, version)}/{MARKER}",
+                         json.dumps({"fingerprint": fingerprint, "attempt": attempt}))
 
     def read(self, table: str, version: str) -> DataFrame:
-        if not self.is_published(table, version):
-            raise FileNotFoundError(f"{table} version {version} is not published")
-        return self.spark.read.parquet(self.path(table, version))
+        return self.spark.read.parquet(self.data_path(table, version))
 
     # -- manifests -----------------------------------------------------------
     def load_ids(self) -> list[str]:
