@@ -124,6 +124,11 @@ def _check_lookups(fact: DataFrame) -> None:
         raise LookupMissError(f"dimension lookups missed ({detail})")
 
 
+def compact(dim: DataFrame) -> DataFrame:
+    """Let adaptive execution size a dimension's files (one file when it is small)."""
+    return dim.hint("rebalance")
+
+
 def with_order_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("order_year", year_of_key(F.col("order_date_key")))
 
@@ -186,7 +191,8 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str
     todo = [s for s in DIMENSIONS if s.name in wanted and not wh.is_published(s.name, load_id, fingerprint)]
     if todo:
         valid = valid_lines(lines())
-        in_parallel(lambda spec: wh.write(build_dimension(valid, spec), spec.name, load_id, fingerprint), todo)
+        in_parallel(lambda spec: wh.write(compact(build_dimension(valid, spec)), spec.name, load_id, fingerprint),
+                    todo)
     if FACT_ORDER_LINES.name in wanted and not wh.is_published(FACT_ORDER_LINES.name, load_id, fingerprint):
         missing = [s.name for s in DIMENSIONS if not wh.is_published(s.name, load_id, fingerprint)]
         if missing:
@@ -242,7 +248,7 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
             merged = merge_keyed(stored[spec.name], batch, list(spec.natural_key), spec.attributes,
                                  spec.surrogate_key, "first_row_id",
                                  overwrite=spec is not DIM_SHIP_MODE)
-        wh.write(conform(merged, spec), spec.name, load_id)
+        wh.write(compact(conform(merged, spec)), spec.name, load_id)
         return _outcome_counts(spec.name, merged)
 
     reports = in_parallel(merge_dimension, list(DIMENSIONS))
