@@ -44,13 +44,14 @@ def read_extract_table(spark: SparkSession, path: str) -> DataFrame:
 def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a Latin-1 CSV export with a header row; every column is addressed by name.
 
-    All fields are read as text (so postal codes keep leading zeros) and typed
-    later by ``assess_extract``. ``multiline`` allows line breaks inside quoted
+    All fields are read as text exactly as exported (postal codes keep leading
+    zeros, surrounding spaces stay) and typed later by ``assess_extract``. ``multiline`` allows line breaks inside quoted
     fields at the cost of splittability.
     """
     df = (spark.read.option("header", True).option("encoding", "ISO-8859-1")
           .option("escape", '"').option("mode", "FAILFAST")
-          .option("multiLine", multiline).option("inferSchema", False).csv(path))
+          .option("multiLine", multiline).option("inferSchema", False)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [h for h in CSV_HEADERS if h not in df.columns]
     if missing:
         raise ValueError(f"extract is missing columns: {missing}")
