@@ -29,3 +29,13 @@ def test_merge_keeps_keys_and_labels_outcomes(spark):
                    "d": (4, "n1", "inserted"), "e": (5, "n2", "inserted")}
     kept = {r.nk: r.v for r in merge_keyed(stored, batch, ["nk"], ["v"], "key", "o", overwrite=False).collect()}
     assert kept["c"] == "z"
+
+
+def test_merge_paths_agree(spark):
+    stored = spark.createDataFrame([(i, f"k{i}", f"v{i}") for i in range(1, 50)], "key long, nk string, v string")
+    batch = spark.createDataFrame([(f"k{i}", f"w{i % 3}", 100 - i) for i in range(40, 70)],
+                                  "nk string, v string, o long")
+    broadcast = merge_keyed(stored, batch, ["nk"], ["v"], "key", "o")
+    shuffled = merge_keyed(stored, batch, ["nk"], ["v"], "key", "o", broadcast_max_rows=0)
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    assert broadcast.count() == 69 and broadcast.select("key").distinct().count() == 69
