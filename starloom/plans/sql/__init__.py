@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""DuckDB SQL stating what each job returns.
 
 ``star_ctes.sql`` rebuilds the valid lines and the star from the raw
 ``order_lines`` view; each ``<report>.sql`` is a SELECT over those CTEs. The

@@ -1,4 +1,4 @@
-"""Compare a Spark job's result with DuckDB running reference SQL over the same tables."""
+"""Compare a Spark job's result with DuckDB running SQL that states its result over the same tables."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns what DuckDB computes over the same tables."""
+"""Every job with DuckDB SQL returns what DuckDB computes over the same tables."""
 
 import pytest
 
 from starloom import jobs
-from starloom.plans import sql as reference_sql
+from starloom.plans import sql as stated_sql
 
 from .compare import diff
 
@@ -11,7 +11,7 @@ from .compare import diff
 JOB_FOR = {"load_star": jobs.load_star_job, "resume_star_load": jobs.fact_order_lines}
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
-def test_matches_reference_sql(spark, small, name):
+@pytest.mark.parametrize("name", stated_sql.available())
+def test_matches_stated_sql(spark, small, name):
     job = JOB_FOR.get(name) or getattr(jobs, name)
-    assert diff(job(spark, small), small, reference_sql.with_star(name)) is None
+    assert diff(job(spark, small), small, stated_sql.with_star(name)) is None
