@@ -87,3 +87,22 @@ def test_lookup_miss_is_reported(spark, scratch):
     from starloom.plans.star import _check_lookups
     with pytest.raises(LookupMissError, match="customer_key: 1 lines"):
         _check_lookups(joined)
+
+
+def test_failed_load_leaves_previous_star_current(spark, scratch, monkeypatch):
+    import starloom.plans.star as star_module
+
+    before = _first_load(spark, scratch)
+    wh = Warehouse(spark, scratch)
+    assert wh.current_load() == "L000001"
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("made-up failure while writing the fact")
+
+    monkeypatch.setattr(star_module, "_write_fact", broken)
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        load_star_incremental(spark, frame(spark, [line(9, customer_id="C-9")]), scratch)
+    assert wh.current_load() == "L000001"
+    after = open_star(wh)
+    for t in STAR_TABLES:
+        assert after[t.name].select(t.columns).exceptAll(before[t.name].select(t.columns)).count() == 0
