@@ -1,12 +1,14 @@
 """Session helpers: recommended settings and the shared work folder.
 
 Lineage is cut with reliable checkpoints, and load jobs write their tables under
-the folder the cluster names in ``spark.checkpoint.dir``. The library never picks
-a machine-local folder on its own.
+the folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for; applied by callers that build a session.
@@ -36,21 +38,18 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir`` from the session, or the checkpoint folder
-    already set on the SparkContext. Raises when neither is set, because a
-    cluster job must not fall back to a machine-local folder.
+    already set on the SparkContext. Where neither is set, a session that runs in
+    this one process gets a new temporary folder; on a cluster this raises, because
+    its machines would not share such a folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    current = sc.getCheckpointDir()
-    if current is None and configured:
-        sc.setCheckpointDir(configured)
-        current = sc.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: set it to a folder shared by all executors")
+    if sc.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: set it to a folder shared by all executors")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starloom-"))
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def ensure_checkpointing(spark: SparkSession) -> str:
