@@ -53,7 +53,7 @@ def closest(pairs: DataFrame, size: int) -> DataFrame:
 
 def _top_pairs(ids: np.ndarray, cosines: np.ndarray, size: int, above: np.ndarray) -> pd.DataFrame:
     """The best ``size`` of each row of a similarity matrix that exceed the row's bound."""
-    np.fill_diagonal(cosines, -2)
+    cosines[ids[:, None] == ids] = -2  # a run may hold a vector twice, at the end of one order and the start of the next
     best = np.argsort(-cosines, axis=1)[:, :size]
     found = np.take_along_axis(cosines, best, axis=1)
     row, at = np.nonzero(found > above[:, None])

@@ -26,7 +26,7 @@ INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathetic", "wo
 STEM_LENGTHS = range(4, 13)
 
 
-def mine_stems(texts: DataFrame, least_share: float = 0.02, lift: float = 5.0, most: int = 200) -> list[str]:
+def mine_stems(texts: DataFrame, least_share: float = 0.02, lift: float = 20.0, most: int = 200) -> list[str]:
     """Word beginnings that are frequent in toxic texts and rare in others.
 
     ``texts`` has ``text`` and a 0/1 ``label``. A stem must occur in at least
