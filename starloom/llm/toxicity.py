@@ -102,7 +102,7 @@ def label_model(votes: np.ndarray, share: float, rounds: int = 50) -> np.ndarray
         false = np.clip((votes.T @ (1 - p) + 0.05) / (clean + 1), 1e-5, 1 - 1e-4)
         if step % 10 == 9:
             rest = votes - np.outer(p, hit) - np.outer(1 - p, false)
-            spread = rest.T @ rest / len(votes)
+            spread = rest.T @ rest / max(1, len(votes))
             scale = np.sqrt(np.diag(spread)) + 1e-9
             own = 1 / np.clip(spread / np.outer(scale, scale), 0, 1).sum(axis=1).clip(1)
         logit = np.log(share / (1 - share)) + (
