@@ -31,11 +31,12 @@ class WordCache:
     """Token ids of a text, looked up word by word.
 
     Spaces and line ends always end a token, so a text's ids are its words' ids in
-    order, and words met before are not tokenized again. Holds ``room`` words, then
-    starts anew.
+    order, and words met before are not tokenized again. A-Z are lower-cased first,
+    as the tokenizer would. Once ``room`` words are held, further ones are forgotten
+    after use; the frequent words are then long known.
     """
 
-    def __init__(self, path: str, room: int = 400_000):
+    def __init__(self, path: str, room: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -45,26 +46,27 @@ class WordCache:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: list[bytes]) -> None:
         """Tokenize many words in one call, set apart by a control character of their own."""
-        odd = [w for w in words if "\x01" in w]
-        plain = [w for w in words if "\x01" not in w]
-        ids = self._ids(" \x01 ".join(plain))
+        odd = [w for w in words if b"\x01" in w]
+        plain = [w for w in words if b"\x01" not in w]
+        ids = self._ids(b" \x01 ".join(plain).decode())
         cuts = [-1, *np.flatnonzero(ids == self.gap).tolist(), len(ids)]
         data = ids.tobytes()
         self.known.update(zip(plain, (data[4 * a + 4:4 * b] for a, b in zip(cuts, cuts[1:]))))
-        self.known.update((w, self._ids(w).tobytes()) for w in odd)
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in odd)
 
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of a text."""
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words) - self.known.keys())
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text; texts given together are learned together."""
+        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        new = [w for w in set().union(*split) if w not in self.known]
         if new:
-            if len(self.known) > self.room:
-                self.known.clear()
-                new = list(set(words))
             self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > self.room:
+            for word in new:
+                del self.known[word]
+        return ids
 
 
 _caches: dict[str, WordCache] = {}
@@ -89,11 +91,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, longest: int = 4096, separator:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _cache(tokenizer).encode
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = []
-                for key, text in batch.iloc[at:at + 1000].itertuples(index=False):
-                    data = encode(text or "") + end
-                    rows += [(key, n, n * longest, len(part) // 4, part) for n, part in enumerate(
+            for at in range(0, len(batch), 500):
+                rows, part = [], batch.iloc[at:at + 500]
+                for key, ids in zip(part.iloc[:, 0], encode([t or "" for t in part.iloc[:, 1]])):
+                    data = ids + end
+                    rows += [(key, n, n * longest, len(cut) // 4, cut) for n, cut in enumerate(
                         data[i:i + 4 * longest] for i in range(0, len(data), 4 * longest))]
                 yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"]).astype(
                     {"id": "Int64"})

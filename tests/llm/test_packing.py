@@ -14,8 +14,10 @@ def test_ids_equal_those_of_the_whole_text(tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     plain.encode_special_tokens = True
     cache = WordCache(tokenizer, room=3)
-    for text in [t or "" for t in TEXTS] * 2:
-        assert np.frombuffer(cache.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts = [t or "" for t in TEXTS]
+    for some in (texts, texts[:4], texts[3:], []):
+        for text, ids in zip(some, cache.encode(some), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def check_layout(rows, capacity):
