@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from ..operators.keyed import materialize
 from .tables import run_folder
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; many small stores need no files allocated ahead, and only changes are saved per batch.
+_STATE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.allowFAllocate": "false", "rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def sha256_text(text_col: str) -> Column:
@@ -31,7 +34,8 @@ def follow_digests(spark: SparkSession, arrivals: str, index: str) -> DataFrame:
     more after new files arrived continues the same state.
     """
     own = spark.newSession()
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    for name, value in _STATE.items():
+        own.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
     schema = spark.read.parquet(arrivals).schema
 
     def store(changed: DataFrame, batch: int) -> None:
