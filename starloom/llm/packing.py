@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ from tokenizers import Tokenizer
 
 from ..operators.keyed import materialize
 
+# A word that ends with a letter and ASCII punctuation other than an apostrophe.
+_ENDING = re.compile(rb"([^\x01]*[a-z])([!-&(-/:-@\[-`{-~]+)")
 PIECES = "id long, piece int, start long, length long, ids binary"
 
 
@@ -47,14 +50,21 @@ class WordCache:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: list[bytes]) -> None:
-        """Tokenize many words in one call, set apart by a control character of their own."""
-        odd = [w for w in words if b"\x01" in w]
-        plain = [w for w in words if b"\x01" not in w]
+        """Tokenize new words in one call, set apart by a control character of their own.
+
+        Punctuation after a letter is always a token of its own, so a word that ends
+        with some is put together from what stands before it and the punctuation.
+        """
+        ends = {w: m for w in words if (m := _ENDING.fullmatch(w))}
+        parts = {part for m in ends.values() for part in m.groups()} | set(words) - ends.keys()
+        parts = [w for w in parts if w not in self.known]
+        plain = [w for w in parts if b"\x01" not in w]
         ids = self._ids(b" \x01 ".join(plain).decode())
         cuts = [-1, *np.flatnonzero(ids == self.gap).tolist(), len(ids)]
         data = ids.tobytes()
         self.known.update(zip(plain, (data[4 * a + 4:4 * b] for a, b in zip(cuts, cuts[1:]))))
-        self.known.update((w, self._ids(w.decode()).tobytes()) for w in odd)
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in parts if b"\x01" in w)
+        self.known.update((w, self.known[m[1]] + self.known[m[2]]) for w, m in ends.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; texts given together are learned together."""
@@ -152,7 +162,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group: int = 8192) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to (id, piece, length, ...) rows.
 
     Pieces are dealt to groups of about ``group`` by a hash, so every group sees

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from starloom.llm.packing import Capacity, WordCache, best_fit, cut_pieces, join_sequences, pack_pieces
 
 TEXTS = [None, "", " ", "Hello, World!", "it's 2024\tnow\u00a0then \x01 odd\x1cone\r\nCAFÉ e\u0301 ΟΔΟΣ İx <|endoftext|>",
-         "a  b\n\nc...d", "naïve \u2028 日本語 テスト", "word " * 3000, "\x01", "x" * 9000]
+         "a  b\n\nc...d the, the. the!!*** x's, …, it's. e\u0301, <|a|> don't!'s.", "naïve \u2028 日本語 テスト", "word " * 3000, "\x01", "x" * 9000]
 
 
 def test_ids_equal_those_of_the_whole_text(tokenizer):
