@@ -26,11 +26,17 @@ def orders_count(col: str = "order_id") -> Column:
     return F.count_distinct(F.col(col))
 
 
-def round2(x: Column) -> Column:
-    """Round half away from zero to two places, returned as double."""
-    return F.round(x, 2).cast("double")
+def ratio2(part: Column, whole: Column, times: int = 1) -> Column:
+    """times * part / whole as a double, rounded half away from zero to two places.
+
+    Whole numbers of hundredths are counted exactly, so nothing is rounded twice.
+    Null when ``whole`` is 0 or null.
+    """
+    size = F.abs(F.when(whole != 0, whole))
+    hundredths = F.call_function("div", F.abs(part) * F.lit(200 * times) + size, size * F.lit(2))
+    return F.signum(part).cast("int") * F.signum(whole).cast("int") * hundredths / F.lit(100.0)
 
 
 def pct_of(part: Column, whole: Column) -> Column:
-    """part / whole * 100 rounded to two places; null when whole is 0 or null."""
-    return round2(F.try_divide(part * F.lit(100), F.when(whole != 0, whole)))
+    """part as a percentage of whole, rounded to two places; null when whole is 0 or null."""
+    return ratio2(part, whole, 100)

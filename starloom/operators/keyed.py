@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpointing
 from .joins import BROADCAST_MAX_ROWS
 
-# Upper bound on the partitions whose row counts are broadcast when numbering rows.
-MAX_NUMBERED_PARTITIONS = 1_000_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -57,9 +55,6 @@ def number_sorted(ranged: DataFrame, key_name: str, start: int = 0) -> DataFrame
     (its position in its partition) + 1. Only one count per partition is moved,
     through a broadcast whose size is bounded by the partition count.
     """
-    n_parts = ranged.rdd.getNumPartitions()
-    if n_parts > MAX_NUMBERED_PARTITIONS:
-        raise ValueError(f"too many partitions to number: {n_parts}")
     counts = (ranged.select(F.spark_partition_id().alias("_part"))
               .groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,35 +1,25 @@
-"""Products bought together: pair counts over orders by frequent-itemset mining.
+"""Products bought together: pair counts over orders.
 
-Orders become sets of distinct product ids, and Spark's FP-growth finds every
-itemset in at least ``min_orders`` orders. FP-growth builds conditional trees per
-item instead of listing every pair of every order, and only pairs that reach the
-threshold are produced; all products of such a pair are themselves frequent, so
-their own order counts come from the same result.
+Products in too few orders go first, as no pair of theirs can reach the threshold.
+The rest is joined with itself on the order, so only pairs are formed, never larger
+sets, and counts combine before they are shuffled. Adaptive execution splits orders
+that hold very many products over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def product_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-    n_orders = baskets.count()
-    if n_orders == 0:
-        return lines.sparkSession.createDataFrame(
-            [], "product_a string, product_b string, orders_together bigint, orders_a bigint, orders_b bigint")
-    support = min_orders / n_orders
-    model = FPGrowth(itemsCol="items", minSupport=support * (1 - 1e-9), minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.where(F.col("freq") >= min_orders)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("p"), F.col("freq").alias("n"))
-    pairs = (sets.where(F.size("items") == 2)
-             .select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-                     F.col("freq").alias("orders_together")))
-    a = singles.select(F.col("p").alias("product_a"), F.col("n").alias("orders_a"))
-    b = singles.select(F.col("p").alias("product_b"), F.col("n").alias("orders_b"))
-    return (pairs.join(a, "product_a").join(b, "product_b")
-            .select("product_a", "product_b", F.col("orders_together").cast("bigint"),
-                    F.col("orders_a").cast("bigint"), F.col("orders_b").cast("bigint"))
+    bought = lines.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    frequent = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    kept = bought.join(frequent, "product_id")
+    a = kept.select("order_id", F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))
+    b = kept.select("order_id", F.col("product_id").alias("product_b"), F.col("n").alias("orders_b"))
+    return (a.join(b, "order_id").where("product_a < product_b")
+            .groupBy("product_a", "product_b", "orders_a", "orders_b").agg(F.count(F.lit(1)).alias("orders_together"))
+            .where(F.col("orders_together") >= min_orders)
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b")
             .orderBy(F.desc("orders_together"), "product_a", "product_b"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import key_to_date, month_of_key, quarter_of_key, year_of_key
-from ..functions.measures import money_sum, orders_count, pct_of, round2, units_sum
+from ..functions.measures import money_sum, orders_count, pct_of, ratio2, units_sum
 from ..operators.joins import bounded
 from ..tables import SUM_MONEY
 from .star import Star
@@ -40,7 +40,7 @@ def discount_by_category(star: Star) -> DataFrame:
         F.sum("discount").alias("d"), F.count(F.lit(1)).alias("n"))
     per_cat = (per_key.join(bounded(star.dim_product.select("product_key", "category")), "product_key")
                .groupBy("category").agg(F.sum("d").alias("d"), F.sum("n").alias("n")))
-    return (per_cat.select("category", round2(F.col("d") * 100 / F.col("n")).alias("avg_discount_pct"))
+    return (per_cat.select("category", ratio2(F.col("d"), F.col("n"), 100).alias("avg_discount_pct"))
             .orderBy(F.desc("avg_discount_pct"), "category"))
 
 
@@ -130,8 +130,8 @@ def order_value_by_segment(star: Star) -> DataFrame:
                                            money_sum("s").alias("total_sales"),
                                            F.sum("n").alias("lines"))
     return (seg.select("segment", "orders", "total_sales",
-                       round2(F.col("total_sales") / F.col("orders")).alias("avg_order_value"),
-                       round2(F.col("lines").cast("decimal(38,0)") / F.col("orders")).alias("lines_per_order"))
+                       ratio2(F.col("total_sales"), F.col("orders")).alias("avg_order_value"),
+                       ratio2(F.col("lines"), F.col("orders")).alias("lines_per_order"))
             .orderBy("segment"))
 
 

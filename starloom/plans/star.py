@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,24 +139,23 @@ def _write_fact(wh: Warehouse, fact: DataFrame, version: str, fingerprint: str)
 
     Range partitioning on (order_date_key, source_row_id) spreads every year over
     many tasks, each writing a few files; sorting within files by date and keys
-    keeps row-group statistics tight. The table is checked and only then published.
+    keeps row-group statistics tight. Keys are resolved once and checked before anything
+    is written.
     """
-    laid_out = (with_order_year(conform(fact, FACT_ORDER_LINES))
+    resolved = materialize(with_order_year(conform(fact, FACT_ORDER_LINES)))
+    _check_lookups(resolved)
+    laid_out = (resolved
                 .repartitionByRange("order_date_key", "source_row_id")
                 .sortWithinPartitions("order_year", "order_date_key", "customer_key", "product_key"))
-    path = wh.write(laid_out, FACT_ORDER_LINES.name, version, fingerprint,
-                    partition_by=["order_year"], options=FACT_WRITE_OPTIONS, publish=False)
-    _check_lookups(wh.spark.read.parquet(path))
-    wh.publish(FACT_ORDER_LINES.name, version, fingerprint, path)
+    wh.write(laid_out, FACT_ORDER_LINES.name, version, fingerprint,
+             partition_by=["order_year"], options=FACT_WRITE_OPTIONS)
 
 
 def _counts(wh: Warehouse, versions: dict[str, str]) -> DataFrame:
-    parts = [wh.read(t, v).select(F.lit(t).alias("table_name"), F.lit(1).alias("_one"))
-             for t, v in versions.items() if t != QUARANTINE]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name").agg(F.count("_one").alias("rows"))
+    """Rows per table; a table without rows counts 0."""
+    return reduce(DataFrame.unionByName, [
+        wh.read(t, v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        for t, v in versions.items() if t != QUARANTINE])
 
 
 # -- full load --------------------------------------------------------------
@@ -165,7 +165,7 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str
     """Load an order extract into the warehouse at ``root``; return rows per table.
 
     Invalid lines go to the quarantine table. Dimensions are written first, then
-    the fact, which is read back and checked before it is published; the manifest
+    the fact, whose lookups are checked before it is written; the manifest
     that makes the new star current is written last. Re-running with the same
     ``load_id`` and input redoes only tables not yet published and yields the same
     keys. ``tables`` limits the run to some tables (the rest are left for later).

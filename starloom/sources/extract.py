@@ -26,8 +26,8 @@ from ..session import ensure_checkpointing
 from ..tables import (CSV_HEADERS, EXTRACT_COLUMNS, EXTRACT_TEXT_COLUMNS, FRACTION,
                       MONEY, TYPED_LINE_COLUMNS)
 
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^-?[0-9]+$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 DATE_COLUMNS = ("order_date", "ship_date")
 MONEY_COLUMNS = ("sales", "profit")
 
