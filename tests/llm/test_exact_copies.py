@@ -1,6 +1,8 @@
+import duckdb
 from pyspark.sql import functions as F
 
 from starloom.llm.exact_copies import exact_copies, follow_digests
+from starloom.llm.jobs import DOCUMENT_COPIES_SQL, document_copies
 
 
 def expected(rows):
@@ -35,3 +37,10 @@ def test_state_continues_when_new_files_arrive(spark, scratch):
     assert arrive(3, 1) == [("d", 3, "", 2)]
     assert arrive(2) == [("d", 3, "", 3)]
     assert arrive(7) == [("d", 7, "", 4)]
+
+
+def test_the_named_job_returns_what_its_sql_states(spark, small):
+    duckdb.sql(f"CREATE OR REPLACE TEMP VIEW documents AS SELECT * FROM '{small}/documents.parquet'")
+    stated = duckdb.sql(DOCUMENT_COPIES_SQL).fetchall()
+    got = document_copies(spark, small).select("doc_id", "keep_id", "group_size", "kept", "text_sha256").collect()
+    assert sorted(map(tuple, got)) == sorted(stated)
