@@ -56,12 +56,13 @@ def follow_digests(spark: SparkSession, arrivals: str, index: str) -> DataFrame:
 def _split_by_text(docs: DataFrame, copies: DataFrame) -> DataFrame | None:
     """Groups by full text for digests that stand for more than one text; None if there are none.
 
-    ``docs`` has digest, id and text. All texts of a digest are equal exactly when
-    the smallest equals the largest; both combine map-side.
+    ``docs`` has digest, id and text. Equal texts of a task become one before they are
+    shuffled, so a text with very many copies is compared as often as there are tasks.
     """
-    shared = docs.join(copies.where("group_size > 1").select("digest"), "digest", "left_semi")
-    mixed = materialize(shared.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
-                        .where("low <> high").select("digest"))
+    if copies.where("group_size > 1").isEmpty():
+        return None
+    texts = docs.select("digest", "text").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+    mixed = materialize(texts.where("n > 1").select("digest"))
     if mixed.isEmpty():
         return None
     return materialize(docs.join(mixed, "digest", "left_semi").groupBy("digest", "text").agg(
