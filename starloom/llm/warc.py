@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import struct
 import uuid
 import zipfile
@@ -156,6 +157,11 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     return materialize(records.mapInPandas(write, "package string, records long"))
 
 
+def _dealt(places: DataFrame, per_task: int) -> DataFrame:
+    """Spread rows that are small but stand for much reading; a fixed number of tasks is never merged."""
+    return places.repartition(max(1, math.ceil(places.count() / per_task)), *places.columns)
+
+
 def read_packages(packages: DataFrame, range_bytes: int = 1 << 22, payloads: bool = True) -> DataFrame:
     """One row per record of the packages named in column ``package``.
 
@@ -192,6 +198,6 @@ def read_packages(packages: DataFrame, range_bytes: int = 1 << 22, payloads: boo
     columns = ["id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", *["payload"] * payloads]
     schema = ("id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long"
               + ", payload binary" * payloads)
-    ranges = packages.select("package").repartition("package").mapInPandas(
-        locate, "package string, start long, length long")
-    return ranges.repartition("package", "start").mapInPandas(read, schema)
+    found = materialize(_dealt(packages.select("package"), 4).mapInPandas(
+        locate, "package string, start long, length long"))
+    return _dealt(found, 8).mapInPandas(read, schema)
