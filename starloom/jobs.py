@@ -34,9 +34,9 @@ def warehouse_root(spark: SparkSession, folder: str, purpose: str) -> str:
     return f"{work_dir(spark)}/starloom/{app}/{purpose}-{tag}"
 
 
-def star_root(spark: SparkSession, folder: str, with_updates: bool = False) -> str:
-    """Load the star from ``folder`` (once per session) and return its warehouse root."""
-    purpose = "star-updated" if with_updates else "star"
+def star_root(spark: SparkSession, folder: str, with_updates: bool = False, purpose: str = "") -> str:
+    """Load the star from ``folder`` (once per session and purpose) and return its warehouse root."""
+    purpose = purpose or ("star-updated" if with_updates else "star")
     key = (spark.sparkContext.applicationId, folder, purpose)
     with _lock:
         if key in _loaded:
@@ -216,6 +216,29 @@ def restated_months(spark: SparkSession, folder: str) -> DataFrame:
     return restated(before.fact_order_lines, after.fact_order_lines)
 
 
+def rollback_star(spark: SparkSession, folder: str, load_no: int = 1) -> DataFrame:
+    """The star after going back from the second load to load ``load_no``, with its dimension rows."""
+    from .plans.history import roll_back
+    from .streaming.orders import star_lines
+    wh = Warehouse(spark, star_root(spark, folder, with_updates=True, purpose="star-rolled-back"))
+    roll_back(wh, load_no)
+    return star_lines(open_star(wh)).select(
+        "source_row_id", "order_line_key", "order_id", "order_date", "ship_date", "customer_key", "customer_id",
+        "segment", "product_key", "product_id", "product_name", "sub_category", "geography_key", "postal_code",
+        "city", "region", "ship_mode_key", "ship_mode", "sales", "quantity")
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Table versions and row counts after both extracts and the note feed were loaded."""
+    from .plans.history import load_history as history
+    from .plans.notes_load import load_product_notes as load_notes
+    wh = Warehouse(spark, star_root(spark, folder, with_updates=True, purpose="all-loads"))
+    with _lock:
+        if wh.current_load() == "L000002":
+            load_notes(spark, _feed(spark, folder), wh.table("dim_product"), wh.root)
+    return history(wh)
+
+
 # -- enrichment ---------------------------------------------------------------
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,6 +307,13 @@ def noted_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales(load_product_notes(spark, folder), s.dim_product, s.fact_order_lines)
 
 
+def enrichment_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that lack notes of some type, best sellers first."""
+    from .plans.enrich import enrichment_worklist as worklist
+    s = star(spark, folder)
+    return worklist(load_product_notes(spark, folder), s.dim_product, s.fact_order_lines)
+
+
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per table and rule over the loaded star and notes; all zero when sound."""
     from .plans.checks import constraint_violations as check

@@ -312,8 +312,8 @@ def reconcile_totals(star: Star) -> DataFrame:
         "region": _with_dim(star, "dim_geography", "geography_key", "region").groupBy("region"),
         "year": fact.groupBy(_order_year().alias("year")),
         "category": _with_dim(star, "dim_product", "product_key", "category").groupBy("category"),
-        "segment": fact.join(star.dim_customer.select("customer_key", "segment"), "customer_key")
-                       .groupBy("segment"),
+        "segment": fact.groupBy("customer_key").agg(F.sum("sales").alias("sales"))
+                       .join(star.dim_customer.select("customer_key", "segment"), "customer_key").groupBy("segment"),
     }
     parts = None
     for name, grouped in breakdowns.items():

@@ -173,10 +173,7 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str
     wh = Warehouse(spark, root)
     load_id = load_id or wh.next_load_id()
     if fingerprint is None:
-        try:
-            fingerprint = input_fingerprint(raw_lines)
-        except Exception:
-            fingerprint = ""
+        fingerprint = input_fingerprint(raw_lines)
     wanted = set(tables) if tables else {t.name for t in STAR_TABLES} | {QUARANTINE}
     assessed = None
 
@@ -204,7 +201,7 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str
     names = [t.name for t in STAR_TABLES] + [QUARANTINE]
     if all(wh.is_published(n, load_id, fingerprint) for n in names):
         versions = {n: load_id for n in names}
-        wh.commit(load_id, versions)
+        wh.commit(load_id, versions, "order_lines")
         return _counts(wh, versions)
     return _counts(wh, {n: load_id for n in names if wh.is_published(n, load_id)})
 
@@ -261,7 +258,6 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
                               ["source_row_id"], attrs, "order_line_key", "source_row_id")
     _write_fact(wh, merged_fact, load_id, "")
     reports.append(_outcome_counts(FACT_ORDER_LINES.name, merged_fact))
-    wh.commit(load_id, {n: load_id for n in [t.name for t in STAR_TABLES] + [QUARANTINE]})
 
     rejected = rejected_row_ids(assessed).agg(F.count(F.lit(1)).alias("rows")) \
         .select(F.lit("order_line_updates").alias("table_name"), F.lit("rejected").alias("outcome"), "rows")
@@ -273,5 +269,7 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
     full = (grid.join(counts, ["table_name", "outcome"], "left")
             .select("table_name", "outcome", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
     report = full.unionByName(rejected.select("table_name", "outcome", F.col("rows").cast("bigint")))
-    wh.write(report.coalesce(1), LOAD_REPORT, load_id)
+    wh.write(compact(report), LOAD_REPORT, load_id)
+    versions = {n: load_id for n in [t.name for t in STAR_TABLES] + [QUARANTINE]}
+    wh.commit(load_id, wh.manifest(base) | versions, "order_line_updates")
     return wh.read(LOAD_REPORT, load_id)

@@ -31,14 +31,28 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 DATE_COLUMNS = ("order_date", "ship_date")
 MONEY_COLUMNS = ("sales", "profit")
 
+# Exports of the home market may leave the country out.
+DEFAULT_COUNTRY = "United States"
 REJECT_SCHEMA = "row_id bigint, column_name string, reason string, value string"
 
 
 def read_extract_table(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract stored as a Parquet table of text columns, by column name."""
-    df = spark.read.parquet(path)
-    return df.select(F.col("row_id").cast("bigint").alias("row_id"),
-                     *[F.col(c).cast("string").alias(c) for c in EXTRACT_TEXT_COLUMNS])
+    return align_export(spark.read.parquet(path))
+
+
+def align_export(export: DataFrame, default_country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """An export's columns by name in the extract's order, whatever their order and number.
+
+    Unknown columns are left out. Without a country column every line gets the
+    default; any other absent column fails.
+    """
+    missing = [c for c in EXTRACT_COLUMNS if c not in export.columns and c != "country"]
+    if missing:
+        raise ValueError(f"extract is missing columns: {missing}")
+    if "country" not in export.columns:
+        export = export.withColumn("country", F.lit(default_country))
+    return export.select([F.col(c).cast("bigint" if c == "row_id" else "string").alias(c) for c in EXTRACT_COLUMNS])
 
 
 def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -52,11 +66,7 @@ def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) ->
           .option("escape", '"').option("mode", "FAILFAST")
           .option("multiLine", multiline).option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    missing = [h for h in CSV_HEADERS if h not in df.columns]
-    if missing:
-        raise ValueError(f"extract is missing columns: {missing}")
-    return df.select([F.col(f"`{h}`").cast("bigint" if c == "row_id" else "string").alias(c)
-                      for h, c in CSV_HEADERS.items()])
+    return align_export(df.select([F.col(f"`{h}`").alias(c) for h, c in CSV_HEADERS.items() if h in df.columns]))
 
 
 def _problem(column: str, reason: Column | None) -> Column:

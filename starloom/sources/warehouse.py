@@ -5,7 +5,7 @@ Layout under a root folder (any Hadoop file system):
     <root>/<table>/<load_id>/a-<attempt>/  one write attempt of a table version (Parquet)
     <root>/<table>/<load_id>/_PUBLISHED    written last; names the finished attempt
                                            and holds the input fingerprint
-    <root>/_manifests/<load_id>.json       the committed star: table -> version
+    <root>/_manifests/<load_id>.json       a committed load: table -> version, input, time
 
 Every write goes to a new attempt folder and nothing is ever deleted or
 overwritten: a table without its marker is unfinished and never read, and a
@@ -16,6 +16,8 @@ Re-running a load with the same id and fingerprint skips published tables.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import json
 import uuid
 from typing import Iterable
@@ -128,15 +130,21 @@ class Warehouse:
         n = int(current[1:]) + 1 if current else 1
         return f"L{n:06d}"
 
-    def commit(self, load_id: str, versions: dict[str, str]) -> None:
-        self._write_text(f"{self.root}/{MANIFESTS}/{load_id}.json",
-                         json.dumps({"load_id": load_id, "tables": versions}, sort_keys=True))
+    def commit(self, load_id: str, versions: dict[str, str], source: str = "") -> None:
+        """Make table versions current, all at once; ``source`` names the input they came from."""
+        now, last = dt.datetime.now(dt.timezone.utc).isoformat(), self.current_load()
+        if last:
+            now = max(now, self.load_record(last)["committed_at"])
+        self._write_text(f"{self.root}/{MANIFESTS}/{load_id}.json", json.dumps(
+            {"load_id": load_id, "tables": versions, "source": source, "committed_at": now}, sort_keys=True))
+
+    def load_record(self, load_id: str) -> dict:
+        """What a committed load recorded: its tables, source and time."""
+        return json.loads(self._read_text(f"{self.root}/{MANIFESTS}/{load_id}.json"))
 
     def manifest(self, load_id: str | None = None) -> dict[str, str]:
         load_id = load_id or self.current_load()
-        if load_id is None:
-            return {}
-        return json.loads(self._read_text(f"{self.root}/{MANIFESTS}/{load_id}.json"))["tables"]
+        return self.load_record(load_id)["tables"] if load_id else {}
 
     def table(self, name: str, load_id: str | None = None) -> DataFrame:
         """Read a table as of a committed load (the latest by default)."""
@@ -149,7 +157,10 @@ class Warehouse:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Identify a file-backed input by its files, sizes and modification times."""
+    """Identify a file-backed input by its files, sizes and modification times.
+
+    Inputs without files get a new value each time, so they never count as seen before.
+    """
     spark = df.sparkSession
     Path = spark._jvm.org.apache.hadoop.fs.Path
     conf = spark._jsc.hadoopConfiguration()
@@ -158,5 +169,6 @@ def input_fingerprint(df: DataFrame) -> str:
         p = Path(f)
         st = p.getFileSystem(conf).getFileStatus(p)
         parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-    import hashlib
+    if not parts:
+        return uuid.uuid4().hex
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
