@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpointing
-from .joins import BROADCAST_MAX_ROWS
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -85,7 +84,7 @@ def same(a: Column, b: Column) -> Column:
 
 def merge_keyed(stored: DataFrame, batch: DataFrame, natural_key: Sequence[str],
                 attrs: Sequence[str], key_name: str | None, order_col: str,
-                overwrite: bool = True, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                overwrite: bool = True, top: int | None = None) -> DataFrame:
     """Merge a batch into a stored keyed table; return rows with an ``_outcome``.
 
     ``batch`` has one row per natural key with ``attrs`` and ``order_col`` (the
@@ -94,35 +93,16 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, natural_key: Sequence[str],
     some attribute differs). With ``overwrite`` the batch attributes replace
     stored ones (type 1); otherwise stored rows are kept. Stored surrogate keys
     never change; new keys continue from the stored maximum in ascending
-    ``order_col``.
-
-    When the batch's measured row count is within ``broadcast_max_rows`` it is
-    broadcast: the stored table is only scanned map-side (never shuffled), new
-    keys are found by a semi-join that reads the natural-key columns alone, and
-    only the new rows are checkpointed. Beyond the bound, one full outer join on
-    the natural key shuffles both sides and its result is checkpointed.
+    ``order_col``. Where ``stored`` is only the part of a table that the batch can
+    change, ``top`` gives the maximum of the whole table.
     """
-    spark = stored.sparkSession
-    ensure_checkpointing(spark)
     nk = list(natural_key)
     key_cols = [key_name] if key_name else []
     s = stored.select(*key_cols, *nk, *[F.col(a).alias(f"_old_{a}") for a in attrs],
                       F.lit(True).alias("_in_stored"))
     b = batch.select(*nk, *[F.col(a).alias(f"_new_{a}") for a in attrs],
                      F.col(order_col).alias("_order"), F.lit(True).alias("_in_batch"))
-    small = b.count() <= broadcast_max_rows
-    if small:
-        b = F.broadcast(b)
-        known = materialize(stored.select(*nk).join(F.broadcast(batch.select(*nk)), nk, "left_semi"))
-        old_side = s.join(b, nk, "left")
-        new_side = (b.join(F.broadcast(known), nk, "left_anti")
-                    .select(*[F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in key_cols], *nk,
-                            *[F.lit(None).cast(stored.schema[a].dataType).alias(f"_old_{a}") for a in attrs],
-                            F.lit(None).cast("boolean").alias("_in_stored"),
-                            *[f"_new_{a}" for a in attrs], "_order", "_in_batch"))
-        joined = old_side.unionByName(new_side)
-    else:
-        joined = s.join(b, nk, "full_outer")
+    joined = s.join(b, nk, "full_outer")
     differs = reduce(lambda x, y: x | y,
                      [~same(F.col(f"_old_{a}"), F.col(f"_new_{a}")) for a in attrs], F.lit(False))
     outcome = (F.when(F.col("_in_batch").isNull(), F.lit("untouched"))
@@ -130,18 +110,15 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, natural_key: Sequence[str],
                .when(differs if overwrite else F.lit(False), F.lit("updated"))
                .otherwise(F.lit("unchanged")))
     take_new = F.col("_in_stored").isNull() | (F.col("_in_batch").isNotNull() & F.lit(overwrite))
-    merged = joined.select(
+    merged = materialize(joined.select(
         *key_cols, *nk,
         *[F.when(take_new, F.col(f"_new_{a}")).otherwise(F.col(f"_old_{a}")).alias(a) for a in attrs],
-        "_order", outcome.alias("_outcome"))
-    if not small:
-        merged = materialize(merged)
+        "_order", outcome.alias("_outcome")))
     kept = merged.where(F.col("_outcome") != "inserted").drop("_order")
     inserted = merged.where(F.col("_outcome") == "inserted")
-    if small:
-        inserted = materialize(inserted)
-    if not key_name or inserted.limit(1).count() == 0:
+    if not key_name or inserted.isEmpty():
         return kept.unionByName(inserted.drop("_order"))
-    top = stored.agg(F.max(key_name)).first()[0] or 0
+    if top is None:
+        top = merged.agg(F.max(key_name)).first()[0] or 0
     new = dense_keys(inserted.drop(key_name), ["_order"], key_name, start=int(top)).drop("_order")
     return kept.unionByName(new)

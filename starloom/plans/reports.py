@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import key_to_date, month_of_key, quarter_of_key, year_of_key
 from ..functions.measures import money_sum, orders_count, pct_of, ratio2, units_sum
-from ..operators.joins import bounded
 from ..tables import SUM_MONEY
 from .star import Star
 
@@ -24,7 +23,7 @@ def _order_year():
 
 
 def _with_dim(star: Star, dim: str, key: str, *cols: str) -> DataFrame:
-    return star.fact_order_lines.join(bounded(star[dim].select(key, *cols)), key)
+    return star.fact_order_lines.join(star[dim].select(key, *cols), key)
 
 
 def total_revenue(star: Star) -> DataFrame:
@@ -38,7 +37,7 @@ def order_count(star: Star) -> DataFrame:
 def discount_by_category(star: Star) -> DataFrame:
     per_key = star.fact_order_lines.groupBy("product_key").agg(
         F.sum("discount").alias("d"), F.count(F.lit(1)).alias("n"))
-    per_cat = (per_key.join(bounded(star.dim_product.select("product_key", "category")), "product_key")
+    per_cat = (per_key.join(star.dim_product.select("product_key", "category"), "product_key")
                .groupBy("category").agg(F.sum("d").alias("d"), F.sum("n").alias("n")))
     return (per_cat.select("category", ratio2(F.col("d"), F.col("n"), 100).alias("avg_discount_pct"))
             .orderBy(F.desc("avg_discount_pct"), "category"))
@@ -47,7 +46,7 @@ def discount_by_category(star: Star) -> DataFrame:
 def sales_by_region(star: Star) -> DataFrame:
     per_key = star.fact_order_lines.groupBy("geography_key").agg(
         F.sum("sales").alias("s"), F.sum("profit").alias("p"))
-    per_region = (per_key.join(bounded(star.dim_geography.select("geography_key", "region")), "geography_key")
+    per_region = (per_key.join(star.dim_geography.select("geography_key", "region"), "geography_key")
                   .groupBy("region").agg(money_sum("s").alias("total_sales"),
                                          money_sum("p").alias("total_profit")))
     return (per_region.withColumn("profit_margin_pct", pct_of(F.col("total_profit"), F.col("total_sales")))
@@ -64,7 +63,7 @@ def top_products(star: Star, k: int = 5) -> DataFrame:
     per_key = star.fact_order_lines.groupBy("product_key").agg(
         F.sum("sales").alias("s"), F.sum(F.col("quantity").cast("bigint")).alias("u"),
         F.sum("profit").alias("p"))
-    groups = (per_key.join(bounded(star.dim_product), "product_key")
+    groups = (per_key.join(star.dim_product, "product_key")
               .groupBy("product_name", "category", "sub_category")
               .agg(money_sum("s").alias("total_sales"), F.sum("u").alias("total_units"),
                    money_sum("p").alias("total_profit")))
@@ -215,7 +214,7 @@ def customer_recency_frequency(star: Star, as_of=None) -> DataFrame:
 def _region_year_sales(star: Star) -> DataFrame:
     per_key = star.fact_order_lines.groupBy("geography_key", _order_year().alias("year")).agg(
         F.sum("sales").alias("s"))
-    return (per_key.join(bounded(star.dim_geography.select("geography_key", "region")), "geography_key")
+    return (per_key.join(star.dim_geography.select("geography_key", "region"), "geography_key")
             .groupBy("region", "year").agg(money_sum("s").alias("total_sales")))
 
 
@@ -239,7 +238,7 @@ def cumulative_sales_by_month(star: Star) -> DataFrame:
 
 
 def weekend_vs_weekday_sales(star: Star) -> DataFrame:
-    cal = bounded(star.dim_date.select(F.col("date_key").alias("order_date_key"), "year", "is_weekend"))
+    cal = star.dim_date.select(F.col("date_key").alias("order_date_key"), "year", "is_weekend")
     return (star.fact_order_lines.join(cal, "order_date_key")
             .groupBy("year", "is_weekend")
             .agg(F.count(F.lit(1)).alias("lines"), orders_count().alias("orders"),
@@ -251,7 +250,7 @@ def quarterly_sales_by_region(star: Star) -> DataFrame:
     per_key = star.fact_order_lines.groupBy(
         "geography_key", _order_year().alias("year"), quarter_of_key(F.col("order_date_key")).alias("quarter")
     ).agg(F.sum("sales").alias("s"), F.sum("profit").alias("p"))
-    joined = per_key.join(bounded(star.dim_geography.select("geography_key", "region")), "geography_key")
+    joined = per_key.join(star.dim_geography.select("geography_key", "region"), "geography_key")
     return (joined.rollup("region", "year", "quarter")
             .agg(money_sum("s").alias("total_sales"), money_sum("p").alias("total_profit"))
             .orderBy(F.asc_nulls_last("region"), F.asc_nulls_last("year"), F.asc_nulls_last("quarter")))
@@ -297,8 +296,8 @@ def cohort_activity(star: Star) -> DataFrame:
 
 def category_share_by_region(star: Star) -> DataFrame:
     per_key = star.fact_order_lines.groupBy("geography_key", "product_key").agg(F.sum("sales").alias("s"))
-    joined = (per_key.join(bounded(star.dim_geography.select("geography_key", "region")), "geography_key")
-              .join(bounded(star.dim_product.select("product_key", "category")), "product_key"))
+    joined = (per_key.join(star.dim_geography.select("geography_key", "region"), "geography_key")
+              .join(star.dim_product.select("product_key", "category"), "product_key"))
     cells = joined.groupBy("region", "category").agg(money_sum("s").alias("total_sales"))
     region_total = F.sum("total_sales").over(Window.partitionBy("region"))
     return (cells.withColumn("share_pct", pct_of(F.col("total_sales"), region_total))

@@ -27,6 +27,8 @@ from ..tables import (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SH
 
 QUARANTINE = "quarantine_order_lines"
 LOAD_REPORT = "load_report"
+# An update's own lines with their keys, and those of them that change the fact.
+STAGED_LINES, CHANGED_LINES = "staged_order_lines", "changed_order_lines"
 OUTCOMES = ("inserted", "updated", "unchanged", "untouched")
 
 # Bloom filters on the fact's lookup columns, so key lookups skip row groups.
@@ -134,7 +136,7 @@ def with_order_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("order_year", year_of_key(F.col("order_date_key")))
 
 
-def _write_fact(wh: Warehouse, fact: DataFrame, version: str, fingerprint: str) -> None:
+def write_fact(wh: Warehouse, fact: DataFrame, version: str, fingerprint: str = "") -> None:
     """Write the fact partitioned by order year, clustered by date and sorted for lookups.
 
     Range partitioning on (order_date_key, source_row_id) spreads every year over
@@ -144,13 +146,34 @@ def _write_fact(wh: Warehouse, fact: DataFrame, version: str, fingerprint: str)
     """
     resolved = materialize(with_order_year(conform(fact, FACT_ORDER_LINES)))
     _check_lookups(resolved)
-    laid_out = (resolved
-                .repartitionByRange("order_date_key", "source_row_id")
-                .sortWithinPartitions("order_year", "order_date_key", "customer_key", "product_key"))
-    wh.write(laid_out, FACT_ORDER_LINES.name, version, fingerprint,
+    wh.write(_laid_out(resolved), FACT_ORDER_LINES.name, version, fingerprint,
              partition_by=["order_year"], options=FACT_WRITE_OPTIONS)
 
 
+def _laid_out(fact: DataFrame) -> DataFrame:
+    return (fact.repartitionByRange("order_date_key", "source_row_id")
+            .sortWithinPartitions("order_year", "order_date_key", "customer_key", "product_key"))
+
+
+def replace_fact_lines(wh: Warehouse, base: str, version: str, gone: DataFrame, lines: DataFrame) -> None:
+    """Write a fact version in which ``lines`` stand in for the stored lines of the ids in ``gone``.
+
+    Only order years that lose or gain a line are written; the files of every other
+    year belong to the new version as they are. Both inputs should be stored as
+    files: Spark then knows their size and decides by it whether to broadcast them.
+    """
+    name = FACT_ORDER_LINES.name
+    stored, lines = wh.table(name, base), with_order_year(conform(lines, FACT_ORDER_LINES))
+    left = stored.join(gone, "source_row_id", "left_semi")
+    years = [r[0] for r in left.select("order_year").union(lines.select("order_year")).distinct().collect()]
+    folders = {f"order_year={year}" for year in years}
+    kept = {attempt: [n for n in names if n not in folders]
+            for attempt, names in wh.partitions(name, wh.manifest(base)[name]).items()}
+    staying = stored.where(F.col("order_year").isin(years)).join(gone, "source_row_id", "left_anti")
+    wh.write(_laid_out(staying.unionByName(lines)), name, version, partition_by=["order_year"],
+             options=FACT_WRITE_OPTIONS, kept=kept)
+
+
 def _counts(wh: Warehouse, versions: dict[str, str]) -> DataFrame:
     """Rows per table; a table without rows counts 0."""
     return reduce(DataFrame.unionByName, [
@@ -197,7 +220,7 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str
         dims = {s.name: wh.read(s.name, load_id) for s in DIMENSIONS}
         numbered = number_sorted(valid_lines(lines()).sortWithinPartitions("row_id"), "order_line_key")
         fact = resolve_keys(fact_columns(numbered), dims)
-        _write_fact(wh, fact, load_id, fingerprint)
+        write_fact(wh, fact, load_id, fingerprint)
     names = [t.name for t in STAR_TABLES] + [QUARANTINE]
     if all(wh.is_published(n, load_id, fingerprint) for n in names):
         versions = {n: load_id for n in names}
@@ -222,7 +245,8 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
     modes are kept; re-sent fact lines overwrite their stored row wherever its
     order year was, new lines are added and absent ones stay. Stored surrogate
     keys never change and new keys continue from the stored maximum. Every table
-    gets a new version, so nothing the load reads is overwritten.
+    gets a new version, so nothing the load reads is overwritten; the new fact
+    version shares the files of all order years in which no line changed.
     """
     wh = Warehouse(spark, root)
     base = wh.current_load()
@@ -250,14 +274,21 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
 
     reports = in_parallel(merge_dimension, list(DIMENSIONS))
     new_dims = {spec.name: wh.read(spec.name, load_id) for spec in DIMENSIONS}
-    batch_fact = materialize(resolve_keys(fact_columns(lines), new_dims))
-    _check_lookups(batch_fact)
     attrs = [c for c in FACT_ORDER_LINES.columns if c not in ("order_line_key", "source_row_id")]
-    stored_fact = conform(stored.fact_order_lines, FACT_ORDER_LINES)
-    merged_fact = merge_keyed(stored_fact, batch_fact.select("source_row_id", *attrs),
-                              ["source_row_id"], attrs, "order_line_key", "source_row_id")
-    _write_fact(wh, merged_fact, load_id, "")
-    reports.append(_outcome_counts(FACT_ORDER_LINES.name, merged_fact))
+    wh.write(resolve_keys(fact_columns(lines), new_dims).select("source_row_id", *attrs), STAGED_LINES, load_id)
+    staged = wh.read(STAGED_LINES, load_id)
+    _check_lookups(staged)
+    rows, top = stored.fact_order_lines.agg(F.count(F.lit(1)), F.max("order_line_key")).first()
+    sent_again = conform(stored.fact_order_lines, FACT_ORDER_LINES).join(
+        staged.select("source_row_id"), "source_row_id", "left_semi")
+    merged = merge_keyed(sent_again, staged, ["source_row_id"], attrs, "order_line_key", "source_row_id", top=top or 0)
+    wh.write(merged.where("_outcome in ('inserted', 'updated')").drop("_outcome"), CHANGED_LINES, load_id)
+    changed = wh.read(CHANGED_LINES, load_id)
+    replace_fact_lines(wh, base, load_id, changed.select("source_row_id"), changed)
+    reports.append(_outcome_counts(FACT_ORDER_LINES.name, merged))
+    untouched = rows - merged.where("_outcome != 'inserted'").count()
+    reports.append(spark.createDataFrame([(FACT_ORDER_LINES.name, "untouched", untouched)],
+                                         "table_name string, outcome string, rows bigint"))
 
     rejected = rejected_row_ids(assessed).agg(F.count(F.lit(1)).alias("rows")) \
         .select(F.lit("order_line_updates").alias("table_name"), F.lit("rejected").alias("outcome"), "rows")

@@ -3,8 +3,9 @@
 Layout under a root folder (any Hadoop file system):
 
     <root>/<table>/<load_id>/a-<attempt>/  one write attempt of a table version (Parquet)
-    <root>/<table>/<load_id>/_PUBLISHED    written last; names the finished attempt
-                                           and holds the input fingerprint
+    <root>/<table>/<load_id>/_PUBLISHED    written last; names the finished attempt, the
+                                           partitions kept of earlier attempts, the schema
+                                           and the input fingerprint
     <root>/_manifests/<load_id>.json       a committed load: table -> version, input, time
 
 Every write goes to a new attempt folder and nothing is ever deleted or
@@ -20,9 +21,11 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from functools import reduce
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..tables import SPECS
 
@@ -92,10 +95,11 @@ class Warehouse:
 
     def write(self, df: DataFrame, table: str, version: str, fingerprint: str = "",
               partition_by: Iterable[str] = (), options: dict[str, str] | None = None,
-              publish: bool = True) -> str:
-        """Write one table version into a new attempt folder; publish it unless asked not to.
+              kept: dict[str, list[str]] | None = None) -> None:
+        """Write one table version into a new attempt folder and publish it.
 
-        Returns the attempt folder, which stays invisible to readers until published.
+        ``kept`` names partitions of earlier attempts, as ``partitions`` returns them,
+        that belong to the new version as they are.
         """
         attempt = f"a-{uuid.uuid4().hex[:12]}"
         path = f"{self.path(table, version)}/{attempt}"
@@ -105,17 +109,26 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if publish:
-            self.publish(table, version, fingerprint, path)
-        return path
+        self._write_text(f"{self.path(table, version)}/{MARKER}", json.dumps(
+            {"fingerprint": fingerprint, "attempt": attempt, "schema": df.schema.jsonValue(),
+             "kept": {a: names for a, names in (kept or {}).items() if names}}))
 
-    def publish(self, table: str, version: str, fingerprint: str = "", attempt_path: str = "") -> None:
-        attempt = attempt_path.rstrip("/").rsplit("/", 1)[-1]
-        self._write_text(f"{self.path(table, version)}/{MARKER}",
-                         json.dumps({"fingerprint": fingerprint, "attempt": attempt}))
+    def partitions(self, table: str, version: str) -> dict[str, list[str]]:
+        """Partition folders of a version, by the attempt (``version/attempt``) that wrote them."""
+        marker = self._marker(table, version)
+        own = f"{version}/{marker['attempt']}"
+        return {own: [n for n in self._list(f"{self.root}/{table}/{own}") if "=" in n], **marker["kept"]}
 
     def read(self, table: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(self.data_path(table, version))
+        """A published version: what it wrote, and the partitions it keeps of earlier ones."""
+        own, marker = self.data_path(table, version), self._marker(table, version)
+        schema = StructType.fromJson(marker["schema"])
+        parts = [self.spark.read.schema(schema).parquet(own)]
+        for attempt, names in marker["kept"].items():
+            base = f"{self.root}/{table}/{attempt}"
+            parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(
+                *[f"{base}/{n}" for n in names]))
+        return reduce(DataFrame.unionByName, parts)
 
     # -- manifests -----------------------------------------------------------
     def load_ids(self) -> list[str]:

@@ -31,11 +31,14 @@ def test_merge_keeps_keys_and_labels_outcomes(spark):
     assert kept["c"] == "z"
 
 
-def test_merge_paths_agree(spark):
+def test_merge_of_many_rows_numbers_new_keys_in_order(spark):
     stored = spark.createDataFrame([(i, f"k{i}", f"v{i}") for i in range(1, 50)], "key long, nk string, v string")
     batch = spark.createDataFrame([(f"k{i}", f"w{i % 3}", 100 - i) for i in range(40, 70)],
                                   "nk string, v string, o long")
-    broadcast = merge_keyed(stored, batch, ["nk"], ["v"], "key", "o")
-    shuffled = merge_keyed(stored, batch, ["nk"], ["v"], "key", "o", broadcast_max_rows=0)
-    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
-    assert broadcast.count() == 69 and broadcast.select("key").distinct().count() == 69
+    expected = ([(i, f"k{i}", f"v{i}", "untouched") for i in range(1, 40)]
+                + [(i, f"k{i}", f"w{i % 3}", "updated") for i in range(40, 50)]
+                + [(50 + n, f"k{i}", f"w{i % 3}", "inserted") for n, i in enumerate(range(69, 49, -1))])
+    assert sorted(map(tuple, merge_keyed(stored, batch, ["nk"], ["v"], "key", "o").collect())) == sorted(expected)
+    # Part of a table: new keys still follow the highest of the whole.
+    part = merge_keyed(stored.where("key >= 40"), batch, ["nk"], ["v"], "key", "o", top=500)
+    assert part.where("_outcome = 'inserted'").select("key").toPandas()["key"].agg(["min", "max"]).tolist() == [501, 520]

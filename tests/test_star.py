@@ -99,10 +99,37 @@ def test_failed_load_leaves_previous_star_current(spark, scratch, monkeypatch):
     def broken(*args, **kwargs):
         raise RuntimeError("made-up failure while writing the fact")
 
-    monkeypatch.setattr(star_module, "_write_fact", broken)
+    monkeypatch.setattr(star_module, "replace_fact_lines", broken)
     with pytest.raises(RuntimeError, match="made-up failure"):
         load_star_incremental(spark, frame(spark, [line(9, customer_id="C-9")]), scratch)
     assert wh.current_load() == "L000001"
     after = open_star(wh)
     for t in STAR_TABLES:
         assert after[t.name].select(t.columns).exceptAll(before[t.name].select(t.columns)).count() == 0
+
+
+def test_update_leaves_files_of_other_years_alone(spark, scratch):
+    load_star(spark, frame(spark, [
+        line(1, order_date="1/8/2014", ship_date="1/9/2014"), line(2, order_date="1/8/2015", ship_date="1/9/2015"),
+        line(3, order_date="1/8/2016", ship_date="1/9/2016"), line(4, order_date="1/8/2017", ship_date="1/9/2017")]),
+        scratch)
+    wh = Warehouse(spark, scratch)
+    files = lambda load: {f for f in open_star(wh, load).fact_order_lines.inputFiles()}
+    year = lambda names, y: {f for f in names if f"order_year={y}" in f}
+    # Line 3 moves from 2016 to 2015, line 1 is sent again as it was.
+    load_star_incremental(spark, frame(spark, [
+        line(1, order_date="1/8/2014", ship_date="1/9/2014"), line(3, order_date="1/8/2015", ship_date="1/9/2015")]),
+        scratch)
+    before, after = files("L000001"), files("L000002")
+    assert year(before, 2014) == year(after, 2014) and year(before, 2017) == year(after, 2017)
+    assert not year(after, 2016) and not year(before, 2015) & year(after, 2015)
+    rows = open_star(wh).fact_order_lines.select("source_row_id", "order_line_key", "order_year").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, 2014), (2, 2, 2015), (3, 3, 2015), (4, 4, 2017)]
+    # A third load finds files of two earlier ones and changes nothing.
+    load_star_incremental(spark, frame(spark, [line(4, order_date="1/8/2017", ship_date="1/9/2017")]), scratch)
+    assert files("L000003") == after
+
+
+def test_star_of_an_extract_without_valid_lines_is_empty(spark, scratch):
+    counts = load_star(spark, frame(spark, [line(1, sales="bad")]), scratch)
+    assert {r.table_name: r.rows for r in counts.collect()} == {t.name: 0 for t in STAR_TABLES}
