@@ -20,16 +20,28 @@ from .sources.extract import read_extract_table
 from .sources.warehouse import Warehouse
 
 _lock = threading.Lock()
-_loaded: dict[tuple[str, str, str], str] = {}
+_loaded: set[str] = set()
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def input_state(spark: SparkSession, folder: str) -> str:
+    """Time and size of the input tables, which change when a table is replaced."""
+    path_of, conf, found = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration(), []
+    for name in ("order_lines", "order_line_updates", "note_feed_files"):
+        path = path_of(table_path(folder, name))
+        store = path.getFileSystem(conf)
+        if store.exists(path):
+            status = store.getFileStatus(path)
+            found.append(f"{name}:{status.getModificationTime()}:{status.getLen()}")
+    return ",".join(found)
+
+
 def warehouse_root(spark: SparkSession, folder: str, purpose: str) -> str:
-    """A warehouse folder for one input folder and purpose, private to this application."""
-    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """A warehouse folder for one state of an input folder and purpose, private to this application."""
+    tag = hashlib.sha1(f"{folder.rstrip('/')} {input_state(spark, folder)}".encode("utf-8")).hexdigest()[:12]
     app = spark.sparkContext.applicationId
     return f"{work_dir(spark)}/starloom/{app}/{purpose}-{tag}"
 
@@ -37,11 +49,10 @@ def warehouse_root(spark: SparkSession, folder: str, purpose: str) -> str:
 def star_root(spark: SparkSession, folder: str, with_updates: bool = False, purpose: str = "") -> str:
     """Load the star from ``folder`` (once per session and purpose) and return its warehouse root."""
     purpose = purpose or ("star-updated" if with_updates else "star")
-    key = (spark.sparkContext.applicationId, folder, purpose)
+    root = warehouse_root(spark, folder, purpose)
     with _lock:
-        if key in _loaded:
-            return _loaded[key]
-        root = warehouse_root(spark, folder, purpose)
+        if root in _loaded:
+            return root
         wh = Warehouse(spark, root)
         if wh.current_load() is None:
             load_star(spark, read_extract_table(spark, table_path(folder, "order_lines")), root,
@@ -49,7 +60,7 @@ def star_root(spark: SparkSession, folder: str, with_updates: bool = False, purp
         if with_updates and wh.current_load() == "L000001":
             load_star_incremental(spark, read_extract_table(
                 spark, table_path(folder, "order_line_updates")), root, load_id="L000002")
-        _loaded[key] = root
+        _loaded.add(root)
         return root
 
 
@@ -121,7 +132,7 @@ _assessed: dict[tuple[str, str, str], DataFrame] = {}
 def assessed_extract(spark: SparkSession, folder: str, name: str = "order_lines") -> DataFrame:
     """The validated extract (checkpointed once per session)."""
     from .sources.extract import assess_extract
-    key = (spark.sparkContext.applicationId, folder, name)
+    key = (spark.sparkContext.applicationId, f"{folder} {input_state(spark, folder)}", name)
     with _lock:
         if key not in _assessed:
             _assessed[key] = assess_extract(read_extract_table(spark, table_path(folder, name)))
@@ -262,17 +273,16 @@ def notes_root(spark: SparkSession, folder: str) -> str:
     """Run the enrichment load once per session; return its warehouse root."""
     from .plans.enrich import DEFAULT_AS_OF
     from .plans.notes_load import load_product_notes
-    key = (spark.sparkContext.applicationId, folder, "notes")
+    root = warehouse_root(spark, folder, "notes")
     with _lock:
-        if key in _loaded:
-            return _loaded[key]
+        if root in _loaded:
+            return root
     dim_product = star(spark, folder).dim_product
-    root = warehouse_root(spark, folder, "notes")
     wh = Warehouse(spark, root)
     if wh.current_load() is None:
         load_product_notes(spark, _feed(spark, folder), dim_product, root, DEFAULT_AS_OF, load_id="L000001")
     with _lock:
-        _loaded[key] = root
+        _loaded.add(root)
     return root
 
 
@@ -369,15 +379,14 @@ def _stream_path(folder: str, name: str) -> tuple[str, str]:
 
 
 def _run_stream(spark: SparkSession, folder: str, purpose: str, start) -> Warehouse:
-    key = (spark.sparkContext.applicationId, folder, purpose)
+    root = warehouse_root(spark, folder, purpose)
     with _lock:
-        root = _loaded.get(key)
-    if root is None:
-        root = warehouse_root(spark, folder, purpose)
+        done = root in _loaded
+    if not done:
         query = start(root, f"{root}/_checkpoint")
         query.awaitTermination()
         with _lock:
-            _loaded[key] = root
+            _loaded.add(root)
     return Warehouse(spark, root)
 
 

@@ -133,3 +133,13 @@ def test_update_leaves_files_of_other_years_alone(spark, scratch):
 def test_star_of_an_extract_without_valid_lines_is_empty(spark, scratch):
     counts = load_star(spark, frame(spark, [line(1, sales="bad")]), scratch)
     assert {r.table_name: r.rows for r in counts.collect()} == {t.name: 0 for t in STAR_TABLES}
+
+
+def test_replaced_input_is_loaded_anew_in_the_same_session(spark, scratch):
+    from starloom import jobs
+
+    path = f"{scratch}/order_lines.parquet"
+    frame(spark, [line(1)]).write.parquet(path)
+    assert jobs.order_count(spark, scratch).first()[0] == 1
+    frame(spark, [line(1), line(2, order_id="OR-2")]).write.mode("overwrite").parquet(path)
+    assert jobs.order_count(spark, scratch).first()[0] == 2
