@@ -1,20 +1,21 @@
 """Near-duplicate vectors by NN-descent: neighbours of neighbours are likely neighbours.
 
 Every vector keeps a short list of its closest vectors. Lists start from runs of
-vectors that fall on the same sides of random planes. In each round, the members of
-a list and those that list the same vector are compared with each other, and closer
-ones replace farther ones. Pairs at or above the threshold become links.
-
-A list that is full of links may have missed some. It is then enlarged to its whole
-component, where links are counted exactly: members close to the component's first
-vector are certain to link with each other and are only counted, all others are
-compared in blocks. A sample of vectors compared with all vectors audits the
-recall, and rounds go on until it is reached.
+vectors that fall on the same sides of random planes. The members of a list and those
+that list the same vector are then compared with each other, and closer ones replace
+farther ones, until vectors compared with all others show that the lists hold enough of their links.
+
+Pairs at or above the threshold are links and join vectors to components. A list full
+of links may leave some out, so components larger than a list are searched for links
+to each other without lists. Links are then counted exactly within each component:
+members close to its first vector are certain to link with each other and are only
+counted, all others are compared in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -81,7 +82,7 @@ def first_lists(vectors: DataFrame, size: int, orders: int = 6, run: int = 512,
 
     placed = vectors.select("id", "vector", F.posexplode(F.pandas_udf(codes, "array<long>")("vector")).alias(
         "order", "code"))
-    keys = ["order", "code", F.xxhash64("id", "order")]
+    keys = ["order", "code", F.xxhash64("id", "order", F.lit(seed))]
     return placed.repartitionByRange(*keys).sortWithinPartitions(*keys).select("id", "vector").mapInPandas(
         compare, PAIRS)
 
@@ -151,30 +152,125 @@ def _count_in_components(members: DataFrame, threshold: float, block: int) -> Da
     return own.union(compared).groupBy("id").agg((F.sum("links")).alias("links"))
 
 
-def recall_of(vectors: DataFrame, counts: DataFrame, threshold: float, sample: int, seed: int) -> float:
-    """Share of true links found for about ``sample`` vectors compared with all vectors.
+def _count_in_small(members: DataFrame, threshold: float, block: int) -> DataFrame:
+    """(id, links) for all members of components that are much smaller than a block; many share one."""
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        rows, component = unit_rows(group["vector"]), group["component"].to_numpy()
+        linked = (rows @ rows.T >= threshold) & (component[:, None] == component)
+        np.fill_diagonal(linked, True)
+        return pd.DataFrame({"id": group["id"], "links": linked @ group["copies"].to_numpy()})
+
+    blocks = members.count() // block + 1
+    return members.groupBy(F.pmod(F.xxhash64("component"), F.lit(blocks))).applyInPandas(compare, "id long, links long")
+
+
+def links_between(members: DataFrame, threshold: float, block: int) -> DataFrame:
+    """(component, near): pairs of different components that some link joins.
 
-    The sample is bounded, so it can be sent to every task; it meets all vectors in
-    blocks.
+    ``members`` has component, id and vector. A vector can link with a component only
+    if its angle to the component's first vector is at most the threshold's angle plus
+    the component's radius; the vectors that pass are compared with all its members.
+    Of two components, the one of smaller radius is the one approached.
     """
-    share = min(1.0, sample / max(1, vectors.count()))
-    picked = vectors.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    asked = picked.select("id", "vector").toPandas()
-    if asked.empty:
-        return 1.0
+    widest = float(np.arccos(threshold)) + 1e-6
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = unit_rows(pd.concat([asked["vector"], batch["vector"]]))
-            linked = rows[:len(asked)] @ rows[len(asked):].T >= threshold
-            linked |= asked["id"].to_numpy()[:, None] == batch["id"].to_numpy()
-            yield pd.DataFrame({"id": asked["id"], "actual": linked @ batch["copies"].to_numpy()})
+    def angle(vector: pd.Series, first: pd.Series) -> pd.Series:
+        both = unit_rows(pd.concat([vector, first]))
+        return pd.Series(np.arccos(np.clip((both[:len(vector)] * both[len(vector):]).sum(axis=1), -1, 1)))
 
-    actual = vectors.select("id", "vector", "copies").mapInPandas(compare, "id long, actual long").groupBy(
-        "id").agg(F.sum("actual").alias("actual"))
-    found, true = actual.join(counts, "id").agg(
-        F.sum(F.least("links", "actual") - 1), F.sum(F.col("actual") - 1)).first()
-    return found / true if true else 1.0
+    first = members.where("id = component").select("component", F.col("vector").alias("first"))
+    radii = materialize(members.join(first, "component").select(
+        "component", F.pandas_udf(angle, "double")("vector", "first").alias("angle")).groupBy("component").agg(
+        F.max("angle").alias("radius")))
+    sized = materialize(members.select("component", "id", "vector").join(radii, "component"))
+    firsts = sized.where("id = component")
+    parts = firsts.count() // block + 1
+
+    def approach(part: int) -> DataFrame:
+        # A part of the first vectors is bounded, so it can be sent to every task.
+        asked = firsts.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas()
+        near, radius = asked["component"].to_numpy(), asked["radius"].to_numpy(float)
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch) if len(asked) else 0, block):
+                    some = batch.iloc[at:at + block]
+                    rows = unit_rows(pd.concat([some["vector"], asked["vector"]]))
+                    own, wide = some["component"].to_numpy()[:, None], some["radius"].to_numpy(float)[:, None]
+                    reached = rows[:len(some)] @ rows[len(some):].T >= np.cos(np.minimum(widest + radius, np.pi))
+                    row, to = np.nonzero(reached & ((radius < wide) | (radius == wide) & (near < own)) & (near != own))
+                    yield some.iloc[row][["component", "id", "vector"]].assign(near=near[to])
+
+        return sized.mapInPandas(compare, f"component long, id long, vector {kind}, near long")
+
+    kind = members.schema["vector"].dataType.simpleString()
+    guests = materialize(reduce(DataFrame.union, map(approach, range(parts))))
+    blocks = lambda rows, key, name: rows.groupBy(F.col(key).alias("near")).agg(
+        F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+    sizes = blocks(guests, "near", "guest_blocks").join(blocks(members, "component", "blocks"), "near")
+    spread = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    place = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    outer = guests.join(sizes, "near").select(
+        "near", "component", "vector", place("guest_blocks").alias("i"), spread("blocks").alias("j"))
+    inner = members.withColumn("near", F.col("component")).join(sizes, "near").select(
+        "near", "component", "vector", spread("guest_blocks").alias("i"), place("blocks").alias("j"))
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        rows, guest = unit_rows(group["vector"]), (group["component"] != group["near"]).to_numpy()
+        linked = (rows[guest] @ rows[~guest].T >= threshold).any(axis=1)
+        return group.loc[guest, ["component", "near"]][linked].drop_duplicates()
+
+    return outer.union(inner).groupBy("near", "i", "j").applyInPandas(meet, "component long, near long").distinct()
+
+
+def recall_of(vectors: DataFrame, lists: DataFrame, threshold: float, size: int, sample: int, seed: int) -> tuple[float, bool]:
+    """Share of the links of about ``sample`` vectors that their lists hold, and whether it can be trusted.
+    """
+    total, drawn = max(1, vectors.count()), 0.0
+    listed = lists.where(F.col("cosine") >= threshold).groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
+    place = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / (1 << 30)
+    found = true = 0
+    while not drawn:
+        upto = min(1.0, max(2 * drawn, sample / total))
+        asked = vectors.where((place >= drawn) & (place < upto)).join(listed, "id", "left").select(
+            "id", "vector", F.coalesce("listed", F.lit(0)).alias("listed")).toPandas()
+        drawn = upto
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows, ids = unit_rows(pd.concat([asked["vector"], batch["vector"]])), asked["id"].to_numpy()
+                for at in range(0, len(asked), sample):
+                    some = slice(at, min(at + sample, len(asked)))
+                    linked = rows[some] @ rows[len(asked):].T >= threshold
+                    met = (linked & (ids[some, None] != batch["id"].to_numpy())).sum(axis=1)
+                    yield pd.DataFrame({"id": ids[some], "links": met})[met > 0]
+
+        met = vectors.select("id", "vector").mapInPandas(compare, "id long, links long").groupBy("id").agg(
+            F.sum("links").alias("links")).toPandas()
+        for links, on_list in met.merge(asked, on="id")[["links", "listed"]].itertuples(index=False):
+            found, true = found + min(links, on_list), true + min(links, size)
+    return found / true if true else 1.0, True
+
+
+def complete_lists(vectors: DataFrame, threshold: float, size: int, rounds: int, recall: float, audited: int,
+                   seed: int, run: int = 512) -> DataFrame:
+    """Lists that hold the share ``recall`` of the links of vectors, or what ``rounds`` give.
+
+    Where links are too rare to be judged by a sample, the last round must in addition have
+    brought hardly any link that was not on the lists.
+    """
+    lists, before, reached = None, 0, 0.0
+    for turn in range(rounds):
+        if lists is None:
+            lists = materialize(closest(first_lists(vectors, size, run=run, seed=seed), size))
+        lists = materialize(descend(vectors, lists, size))
+        now, open_ends = lists.where(F.col("cosine") >= threshold).groupBy("id").agg(
+            F.count(F.lit(1)).alias("n")).agg(F.sum("n"), F.sum(F.when(F.col("n") < size, F.col("n")))).first()
+        added, before = (now or 0) - before, now or 0
+        reached, certain = recall_of(vectors, lists, threshold, size, audited, seed + turn)
+        if reached >= recall and (certain or added <= (1 - recall) / 2 * (open_ends or 0)):
+            break
+    return lists
 
 
 def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
@@ -186,31 +282,22 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     zero, or hold null or non-finite numbers link with nothing; shorter vectors
     count as filled up with zeros; equal vectors link with each other. Repeated rows
     count each; a null id has no links. Stops after ``rounds`` rounds, or once
-    the audited recall is reached after the first.
+    the audited recall is reached.
     """
     vectors = materialize(distinct_vectors(rows, id_col, vector_col))
-    lists = materialize(closest(first_lists(vectors, size, seed=seed), size))
-    for turn in range(rounds):
-        lists = materialize(descend(vectors, lists, size))
-        links = lists.where(F.col("cosine") >= threshold)
-        reached = connected_components(links.select("id", "other"))
-        named = materialize(vectors.join(reached, vectors["id"] == reached["node"]).select(
-            "component", "id", "vector", "copies"))
-        full = links.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= size)
-        crowded = named.join(full, "id").select("component").distinct()
-        both = links.select("id", "other").union(links.select("other", "id")).distinct()
-        counted = (both.join(vectors.select(F.col("id").alias("other"), "copies"), "other")
-                   .groupBy("id").agg(F.sum("copies").alias("others"))
-                   .join(named.join(crowded, "component", "left_anti").select("id", "copies"), "id")
-                   .select("id", (F.col("others") + F.col("copies")).alias("links")))
-        found = counted.union(_count_in_components(
-            named.join(crowded, "component", "left_semi"), threshold, block))
-        counts = materialize(vectors.join(found, "id", "left").select(
-            "id", F.coalesce("links", "copies").alias("links")))
-        if recall_of(vectors, counts, threshold, audited, seed + turn) >= recall:
-            break
-    classes = (vectors.join(counts, "id").join(reached, vectors["id"] == reached["node"], "left")
-               .select("vector", "links", F.coalesce("component", "id").alias("component")))
+    lists = complete_lists(vectors, threshold, size, rounds, recall, audited, seed)
+    reached = connected_components(lists.where(F.col("cosine") >= threshold).select("id", "other"))
+    sizes = reached.groupBy("component").agg((F.count(F.lit(1)) > size).alias("large"))
+    named = materialize(vectors.join(reached.join(sizes, "component"), vectors["id"] == reached["node"]).select(
+        "component", "id", "vector", "copies", "large"))
+    small, large = named.where(~F.col("large")).drop("large"), named.where("large").drop("large")
+    joined = connected_components(links_between(large, threshold, block)).withColumnRenamed("component", "whole")
+    large = materialize(large.join(joined, large["component"] == joined["node"], "left").select(
+        F.coalesce("whole", "component").alias("component"), "id", "vector", "copies"))
+    counts = _count_in_small(small, threshold, block).union(_count_in_components(large, threshold, block))
+    found = small.union(large).select("id", "component").join(counts, "id")
+    classes = vectors.join(found, "id", "left").select(
+        "vector", F.coalesce("links", "copies").alias("links"), F.coalesce("component", "id").alias("component"))
     every = rows.select(F.col(id_col).alias("id"), F.when(F.col(id_col).isNotNull(), F.col(vector_col)).alias("v"))
     return every.join(classes, every["v"] == classes["vector"], "left").select(
         "id", F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))

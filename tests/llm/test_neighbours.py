@@ -37,3 +37,18 @@ def test_tables_without_directions(spark):
     assert link_vectors(spark.createDataFrame([], schema)).collect() == []
     rows = link_vectors(spark.createDataFrame([(1, None), (2, [0.0])], schema)).collect()
     assert sorted(map(tuple, rows)) == [(1, 0, 1), (2, 0, 2)]
+
+
+def test_tight_groups_are_linked_to_each_other(spark):
+    """Lists are full of the own group's members, so no list names the other group."""
+    rng = np.random.default_rng(4)
+    one, other = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    centres = one, 0.93 * one + np.sqrt(1 - 0.93 ** 2) * other
+    rows = [c + 0.012 * rng.standard_normal(32) for c in centres for _ in range(30)]
+    rows += [rng.standard_normal(32) for _ in range(100)]
+    table = [(i, [float(np.float32(x)) for x in r]) for i, r in enumerate(rows)]
+    expected = brute_links(table, 0.9)
+    assert expected[0][1] > 30 and expected[59][2] == 0
+    for block in (7, 1024):
+        got = link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>"), block=block)
+        assert sorted(map(tuple, got.collect())) == expected
