@@ -223,14 +223,20 @@ def links_between(members: DataFrame, threshold: float, block: int) -> DataFrame
     return outer.union(inner).groupBy("near", "i", "j").applyInPandas(meet, "component long, near long").distinct()
 
 
-def recall_of(vectors: DataFrame, lists: DataFrame, threshold: float, size: int, sample: int, seed: int) -> tuple[float, bool]:
-    """Share of the links of about ``sample`` vectors that their lists hold, and whether it can be trusted.
+def recall_of(vectors: DataFrame, lists: DataFrame, threshold: float, size: int, sample: int, seed: int,
+              enough: int = 200, most: int = 32) -> tuple[float, bool]:
+    """Mean share of their links that vectors have on their lists, and whether enough were seen.
+
+    Vectors drawn by a seeded hash are compared with all others, about ``sample`` at
+    first, then as many again as before, until ``enough`` of them had links that fit on
+    a list, all were drawn, or ``most`` samples were. Vectors with more links than a list
+    holds should have a full one; they are judged apart, and the lower share counts.
     """
     total, drawn = max(1, vectors.count()), 0.0
     listed = lists.where(F.col("cosine") >= threshold).groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
     place = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / (1 << 30)
-    found = true = 0
-    while not drawn:
+    shares: dict[bool, list[float]] = {False: [], True: []}
+    while drawn < 1 and drawn * total < most * sample and len(shares[False]) < enough:
         upto = min(1.0, max(2 * drawn, sample / total))
         asked = vectors.where((place >= drawn) & (place < upto)).join(listed, "id", "left").select(
             "id", "vector", F.coalesce("listed", F.lit(0)).alias("listed")).toPandas()
@@ -248,8 +254,9 @@ def recall_of(vectors: DataFrame, lists: DataFrame, threshold: float, size: int,
         met = vectors.select("id", "vector").mapInPandas(compare, "id long, links long").groupBy("id").agg(
             F.sum("links").alias("links")).toPandas()
         for links, on_list in met.merge(asked, on="id")[["links", "listed"]].itertuples(index=False):
-            found, true = found + min(links, on_list), true + min(links, size)
-    return found / true if true else 1.0, True
+            shares[links >= size].append(min(1.0, on_list / min(links, size)))
+    return min((float(np.mean(x)) for x in shares.values() if x), default=1.0), (
+        drawn >= 1 or len(shares[False]) >= enough)
 
 
 def complete_lists(vectors: DataFrame, threshold: float, size: int, rounds: int, recall: float, audited: int,

@@ -1,6 +1,6 @@
 import numpy as np
 
-from starloom.llm.neighbours import link_vectors
+from starloom.llm.neighbours import link_vectors, recall_of
 
 
 def brute_links(rows, threshold):
@@ -52,3 +52,21 @@ def test_tight_groups_are_linked_to_each_other(spark):
     for block in (7, 1024):
         got = link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>"), block=block)
         assert sorted(map(tuple, got.collect())) == expected
+
+
+def vectors_in_pairs(spark, alone, pairs, group):
+    """Distinct vectors: single ones, isolated pairs at a cosine near 0.92, then one tight group."""
+    rng = np.random.default_rng(6)
+    unit = lambda n: (x := rng.standard_normal((n, 64))) / np.linalg.norm(x, axis=1, keepdims=True)
+    first = unit(pairs)
+    second = 0.92 * first + np.sqrt(1 - 0.92 ** 2) * unit(pairs)
+    rows = [*unit(alone), *np.stack([first, second], 1).reshape(-1, 64), *(unit(1) + 0.01 * unit(group))]
+    table = [(i, [float(x) for x in r], 1) for i, r in enumerate(rows)]
+    return spark.createDataFrame(table, "id long, vector array<double>, copies long")
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    vectors = vectors_in_pairs(spark, 300, 10, 100)
+    listed = [(i, 320 + (i - 320 + k) % 100, 0.99) for i in range(320, 420) for k in range(1, 11)]
+    lists = spark.createDataFrame(listed, "id long, other long, cosine double")
+    assert recall_of(vectors, lists, 0.9, size=10, sample=5, seed=1, most=1000) == (0.0, True)
