@@ -3,7 +3,8 @@
 Every vector keeps a short list of its closest vectors. Lists start from runs of
 vectors that fall on the same sides of random planes. The members of a list and those
 that list the same vector are then compared with each other, and closer ones replace
-farther ones, until vectors compared with all others show that the lists hold enough of their links.
+farther ones. Every round adds runs by new planes, until vectors compared with all
+others show that the lists hold enough of their links.
 
 Pairs at or above the threshold are links and join vectors to components. A list full
 of links may leave some out, so components larger than a list are searched for links
@@ -261,35 +262,35 @@ def recall_of(vectors: DataFrame, lists: DataFrame, threshold: float, size: int,
 
 def complete_lists(vectors: DataFrame, threshold: float, size: int, rounds: int, recall: float, audited: int,
                    seed: int, run: int = 512) -> DataFrame:
-    """Lists that hold the share ``recall`` of the links of vectors, or what ``rounds`` give.
+    """Lists that hold the share ``recall`` of the links of vectors; raises an error if ``rounds`` do not suffice.
 
-    Where links are too rare to be judged by a sample, the last round must in addition have
+    Where links are too rare to be judged by a sample, new planes must in addition have
     brought hardly any link that was not on the lists.
     """
     lists, before, reached = None, 0, 0.0
     for turn in range(rounds):
-        if lists is None:
-            lists = materialize(closest(first_lists(vectors, size, run=run, seed=seed), size))
+        fresh = first_lists(vectors, size, run=run, seed=seed + turn)
+        lists = materialize(closest(lists.union(fresh) if lists else fresh, size))
         lists = materialize(descend(vectors, lists, size))
         now, open_ends = lists.where(F.col("cosine") >= threshold).groupBy("id").agg(
             F.count(F.lit(1)).alias("n")).agg(F.sum("n"), F.sum(F.when(F.col("n") < size, F.col("n")))).first()
         added, before = (now or 0) - before, now or 0
         reached, certain = recall_of(vectors, lists, threshold, size, audited, seed + turn)
         if reached >= recall and (certain or added <= (1 - recall) / 2 * (open_ends or 0)):
-            break
-    return lists
+            return lists
+    raise RuntimeError(f"after {rounds} rounds, lists hold {reached:.3f} of the links, not {recall}")
 
 
 def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
-                 size: int = 10, rounds: int = 6, recall: float = 0.98, block: int = 1024,
+                 size: int = 10, rounds: int = 100, recall: float = 0.98, block: int = 1024,
                  audited: int = 1000, seed: int = 11) -> DataFrame:
     """(id, n_links, component) per row: other vectors at or above the cosine threshold.
 
     The component is the smallest id reachable over links. Vectors that are null,
     zero, or hold null or non-finite numbers link with nothing; shorter vectors
     count as filled up with zeros; equal vectors link with each other. Repeated rows
-    count each; a null id has no links. Stops after ``rounds`` rounds, or once
-    the audited recall is reached.
+    count each; a null id has no links. Rounds go on until the audited recall is
+    reached; if ``rounds`` do not suffice, an error says how far they came.
     """
     vectors = materialize(distinct_vectors(rows, id_col, vector_col))
     lists = complete_lists(vectors, threshold, size, rounds, recall, audited, seed)

@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from starloom.llm.neighbours import link_vectors, recall_of
+from starloom.llm.neighbours import complete_lists, link_vectors, recall_of
 
 
 def brute_links(rows, threshold):
@@ -70,3 +71,11 @@ def test_a_large_group_does_not_hide_missed_pairs(spark):
     listed = [(i, 320 + (i - 320 + k) % 100, 0.99) for i in range(320, 420) for k in range(1, 11)]
     lists = spark.createDataFrame(listed, "id long, other long, cosine double")
     assert recall_of(vectors, lists, 0.9, size=10, sample=5, seed=1, most=1000) == (0.0, True)
+
+
+def test_new_planes_find_what_earlier_ones_missed(spark):
+    vectors = vectors_in_pairs(spark, 400, 150, 0)
+    lists = complete_lists(vectors, 0.9, size=2, rounds=30, recall=1.0, audited=1000, seed=11, run=4)
+    assert lists.where("cosine >= 0.9").count() >= 300
+    with pytest.raises(RuntimeError):
+        complete_lists(vectors, 0.9, size=2, rounds=1, recall=1.0, audited=1000, seed=11, run=2)
