@@ -10,6 +10,7 @@ then scores every document.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import ahocorasick
@@ -23,50 +24,61 @@ from .tables import bounded_sample, without_repeats
 # Common English insults; stems of the corpus's own languages are mined beside them.
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathetic", "worthless", "disgusting",
            "clown", "imbecile", "dumb", "fool", "jerk", "retard", "bastard", "bitch", "asshole", "fuck", "shit")
-STEM_LENGTHS = range(4, 13)
+STEM_LENGTHS = range(1, 13)
 
 
-def mine_stems(texts: DataFrame, least_share: float = 0.02, lift: float = 20.0, most: int = 200) -> list[str]:
-    """Word beginnings that are frequent in toxic texts and rare in others.
+def mine_stems(texts: DataFrame, chance: float = 1e-6, lift: float = 20.0) -> list[str]:
+    """Word beginnings that mark toxic texts, the most frequent first.
 
-    ``texts`` has ``text`` and a 0/1 ``label``. A stem must occur in at least
-    ``least_share`` as many words as there are toxic texts, and ``lift`` times as
-    often per toxic text as per other text. Of stems that extend each other, the
-    longest that keeps nine tenths of the occurrences stays.
+    ``texts`` has ``text`` and a 0/1 ``label``. A stem must occur ``lift`` times as
+    often per toxic text as per other text, and so often that a stem spread evenly over
+    all texts would look like this with a probability below ``chance``. That depends on
+    counts, not on the share of toxic texts a stem is in. Of stems that extend each
+    other, the longest that keeps nine tenths of the occurrences stays.
     """
     toxic, clean = texts.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if not toxic:
+    if not toxic or not clean:
         return []
+    # Chernoff's bound on the binomial tail, as a logarithm; the second term is 0 where no other text has the stem.
+    bad, other, even = F.col("bad"), F.col("n") - F.col("bad"), toxic / (toxic + clean)
+    surprise = bad * F.log(bad / (F.col("n") * even)) + F.when(other > 0, other * F.log(
+        other / (F.col("n") * (1 - even)))).otherwise(0.0)
     words = (texts.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("w"))
              .groupBy("w").agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n")))
     stems = words.select("bad", "n", F.explode(F.array_distinct(F.transform(
         F.array(*[F.lit(k) for k in STEM_LENGTHS]), lambda k: F.substring("w", F.lit(1), k)))).alias("stem"))
     counted = (stems.where(F.length("stem") >= STEM_LENGTHS[0]).groupBy("stem")
                .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-               .where((F.col("bad") >= max(3.0, least_share * toxic)) &
-                      (F.col("bad") / toxic > lift * (F.col("n") - F.col("bad") + 1) / (clean + 1))))
-    found = {r["stem"]: r["bad"] for r in counted.orderBy(F.desc("bad"), "stem").limit(10 * most).collect()}
-    chosen: list[str] = []
-    for stem in sorted(found, key=lambda s: (-found[s], s)):
-        longer = [s for s in found if s.startswith(stem) and s != stem and found[s] >= 0.9 * found[stem]]
-        if not longer and not any(stem.startswith(c) for c in chosen):
-            chosen.append(stem)
-    return chosen[:most]
+               .where((bad > 0) & (bad / toxic > lift * (other + 1) / (clean + 1)))
+               .where(surprise > -math.log(chance)))
+    found = {r["stem"]: r["bad"] for r in counted.select("stem", "bad").collect()}
+    beginnings = lambda stem: [stem[:k] for k in range(1, len(stem))]
+    replaced = {b for stem in found for b in beginnings(stem) if found[stem] >= 0.9 * found.get(b, math.inf)}
+    chosen: dict[str, None] = {}
+    for stem in sorted(found.keys() - replaced, key=lambda s: (-found[s], s)):
+        if not any(b in chosen for b in beginnings(stem)):
+            chosen[stem] = None
+    return list(chosen)
 
 
 @dataclass(frozen=True)
 class StemCounter:
-    """Counts, per text, the words that begin with each stem."""
+    """Counts, per text, the words that begin with each stem; stems after the first ``apart`` are counted together."""
 
     stems: tuple[str, ...]
+    apart: int = 220
+
+    @property
+    def columns(self) -> int:
+        return min(len(self.stems), self.apart + 1)
 
     def __call__(self, texts: pd.Series) -> np.ndarray:
-        """One column per stem, then the number of characters in thousands."""
+        """One column per stem or for all the later ones, then the number of characters in thousands."""
         finder = ahocorasick.Automaton()
         for n, stem in enumerate(self.stems):
-            finder.add_word(stem, (n, len(stem)))
+            finder.add_word(stem, (min(n, self.apart), len(stem)))
         finder.make_automaton()
-        counts = np.zeros((len(texts), len(self.stems) + 1))
+        counts = np.zeros((len(texts), self.columns + 1))
         for row, text in enumerate(texts):
             low = (text or "").lower()
             counts[row, -1] = len(low) / 1000
@@ -149,14 +161,14 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
     sample = F.broadcast(bounded_sample(known, id_col, fit_rows))
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(sample, id_col).select(
         "text", F.col(label_col).cast("int").alias("label"))
-    counter = StemCounter(tuple(sorted({*INSULTS, *mine_stems(texts)})))
+    counter = StemCounter(tuple(dict.fromkeys([*INSULTS, *mine_stems(texts)])))
 
     def count(batches):
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"].astype(float), "counts": list(counter(batch["text"]))})
 
     found = texts.mapInPandas(count, "label double, counts array<double>").toPandas()
-    counts = np.array(found["counts"].tolist(), float).reshape(len(found), len(counter.stems) + 1)
+    counts = np.array(found["counts"].tolist(), float).reshape(len(found), counter.columns + 1)
     labels = found["label"].to_numpy(float)
     # Rows come in no fixed order; sorting makes the fit the same on every run.
     order = np.lexsort(np.column_stack([counts, labels]).T)

@@ -4,7 +4,7 @@ import pytest
 
 from starloom.llm.boosting import fit_trees
 from starloom.llm.quality import fit_quality, statistics, with_quality
-from starloom.llm.toxicity import cast_votes, fit_toxicity, label_model, with_toxicity
+from starloom.llm.toxicity import cast_votes, fit_toxicity, label_model, mine_stems, with_toxicity
 
 
 def test_trees_learn_a_rule_with_two_features():
@@ -54,6 +54,21 @@ def test_toxic_texts_are_found_by_stems_no_lexicon_has(spark):
     assert held_out_accuracy(with_toxicity(docs, model), 0.7) > 0.98
 
 
+def test_rare_and_short_insults_count(spark):
+    """Invented insults: one in every toxic text but few, a short one in one of 200."""
+    rows = [(f"plain words {'zukko' if n % 200 else 'qib'} here", 1) for n in range(2000)]
+    rows += [(f"plain words {'quiet' if n % 2 else 'zebra'} here", 0) for n in range(8000)]
+    assert mine_stems(spark.createDataFrame(rows, "text string, label int")) == ["zukko", "qib"]
+
+
+def test_short_insults_are_found_without_false_alarms(spark):
+    docs = corpus(spark, lambda text, rng: text[:40] + ["qib"] * 3 + text[40:])
+    scored = with_toxicity(docs, fit_toxicity(docs, docs.where("doc_id % 3 <> 1"), label_col="label"))
+    held = scored.where("doc_id % 3 = 1").toPandas()
+    said, true = held["score"] >= 0.7, held["label"] == 1
+    assert (said & true).sum() > 0.95 * true.sum() and (said & true).sum() > 0.95 * said.sum()
+
+
 def test_repetitive_texts_are_of_low_quality(spark):
     docs = corpus(spark, lambda text, rng: text[:6] * 10)
     model = fit_quality(docs, docs.where("doc_id % 3 <> 1"), label_col="label")
