@@ -30,16 +30,18 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def warc_record(key: int, url: str | None, payload: bytes, length: int, digest: str, refers_to: int | None,
+def warc_record(key: int | None, url: str | None, payload: bytes, length: int, digest: str, refers_to: int | None,
                 date: str) -> bytes:
     """A response record, or a revisit record that names the response with the same payload.
 
-    ``length`` is that of the full payload, which a revisit record leaves out.
+    ``length`` is that of the full payload, which a revisit record leaves out. Without a
+    key, the record is named by a UUID.
     """
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % length
     block = http if refers_to is not None else http + payload
+    name = f"urn:uuid:{uuid.uuid4()}" if key is None else f"urn:page:{key}"
     head = {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{key}>",
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{name}>",
         "WARC-Date": date, "WARC-Target-URI": quote(url or "", safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
         "Content-Type": "application/http; msgtype=response"}
@@ -50,14 +52,14 @@ def warc_record(key: int, url: str | None, payload: bytes, length: int, digest:
 
 
 def parse_record(data: bytes) -> dict:
-    """Page id, type, digest (hex), payload length and payload of one record."""
+    """Page id (None if a UUID names the record), type, digest (hex), payload length and payload of one record."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     length = int(dict(x.split(b": ", 1) for x in http.split(b"\r\n")[1:])[b"Content-Length"])
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    page = lambda name: int(fields[name][10:-1]) if fields.get(name, "").startswith("<urn:page:") else None
     if fields["WARC-Type"] == "response" and (hashlib.sha1(payload).hexdigest(), len(payload)) != (digest, length):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     return {"id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "payload_digest": digest,
@@ -118,18 +120,20 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
     Of records with equal payloads of at least ``least_bytes`` bytes, the one with
     the largest id is a response and the others revisit it. Null bodies are empty
-    payloads; rows with a null id are left out, as nothing could name their records.
+    payloads; a row with a null id gets a record named by a UUID, which others never revisit.
     Each attempt of a task writes files of its own, and only those of the attempt that
     counts are returned.
     """
     body = F.coalesce(F.col(body_col), F.lit("")).cast("binary")
-    full = pages.where(F.col(id_col).isNotNull()).select(
+    full = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), body.alias("body"), F.sha1(body).alias("digest"))
     repeated = (full.where(F.octet_length("body") >= least_bytes).groupBy("digest")
                 .agg(F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Ids travel as text, since pandas would turn a column of numbers and nulls into floats.
+    revisits = F.col("last").isNotNull() & ~F.col("last").eqNullSafe(F.col("id"))
     records = full.join(repeated, "digest", "left").select(
-        "id", "url", "digest", F.when(F.col("last") != F.col("id"), F.col("last")).alias("refers_to"),
-        F.when(F.col("last").isNull() | (F.col("last") == F.col("id")), F.col("body")).alias("body"),
+        F.col("id").cast("string").alias("id"), "url", "digest",
+        F.when(revisits, F.col("last").cast("string")).alias("refers_to"), F.when(~revisits, F.col("body")).alias("body"),
         F.octet_length("body").alias("length"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,12 +147,13 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                 with package.open(RECORDS, "w", force_zip64=True) as member:
                     while row is not None and at < package_bytes:
                         refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                        record = warc_record(int(row.id), row.url, row.body or b"", int(row.length),
+                        key = None if pd.isna(row.id) else int(row.id)
+                        record = warc_record(key, row.url, row.body or b"", int(row.length),
                                              row.digest, refers_to, date)
                         packer = zlib.compressobj(1, wbits=31)
                         data = packer.compress(record) + packer.flush()
                         member.write(data)
-                        places.append({"id": int(row.id), "offset": at, "length": len(data)})
+                        places.append({"id": key, "offset": at, "length": len(data)})
                         at += len(data)
                         row = next(rows, None)
                 package.writestr(INDEX, "".join(json.dumps(p) + "\n" for p in places))
@@ -193,7 +198,8 @@ def read_packages(packages: DataFrame, range_bytes: int = 1 << 22, payloads: boo
                     file.seek(start)
                     data = file.read(length)
                 if found := [parse_record(record) for record in unpacked(data)]:
-                    yield pd.DataFrame(found).astype({"refers_to": "Int64"})[columns]
+                    yield pd.DataFrame({c: pd.Series([r[c] for r in found], dtype="Int64" if c in ("id", "refers_to") else None)
+                                        for c in columns})
 
     columns = ["id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", *["payload"] * payloads]
     schema = ("id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long"

@@ -23,6 +23,16 @@ def test_pages_come_back_from_their_packages(spark, scratch):
         assert row["payload"] == (None if last else data)
 
 
+def test_pages_without_an_id_are_archived_too(spark, scratch):
+    long, big = "x" * 2000, 2**60 + 1
+    rows = [(None, "u", "<p>a</p>"), (None, "u", long), (big, "u", long), (None, "u", "y" * 2000), (None, "u", "y" * 2000)]
+    packages = write_packages(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/archives")
+    got = [(r["id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in read_packages(packages).collect()]
+    assert sorted(got, key=str) == sorted([
+        (None, 8, "response", None), (None, 2000, "revisit", big), (big, 2000, "response", None),
+        (None, 2000, "response", None), (None, 2000, "response", None)], key=str)
+
+
 @pytest.mark.parametrize("members", [3, 70_000])
 def test_zip_directories_name_every_stored_member(members):
     """More than 65,535 members need the 64-bit directory."""
