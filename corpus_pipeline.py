@@ -37,9 +37,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of close fingerprints, that with the smallest id."""
-    kept = near_duplicates(docs).where(F.col("id").eqNullSafe(F.col("component"))).select("id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi").select(COLUMNS)
+    """One document of each group of close fingerprints, that with the smallest id; null ids come last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
+    keyed = docs.withColumn("key", key)
+    kept = near_duplicates(keyed, id_col="key").where(F.col("id") == F.col("component")).select("id")
+    return keyed.join(kept, keyed["key"] == kept["id"], "left_semi").select(COLUMNS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

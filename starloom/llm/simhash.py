@@ -118,11 +118,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                       fingerprint_column(text_col, shingle, seed).alias("print")))
     classes = materialize(printed.groupBy("print").agg(F.min("id").alias("least")))
     pairs = close_pairs(classes.select("print", F.lit(0).alias("key")), max_bits)
-    least = classes.where("least is not null")
-    links = (pairs.join(least.select(F.col("print").alias("a"), F.col("least").alias("x")), "a")
-             .join(least.select(F.col("print").alias("b"), F.col("least").alias("y")), "b")
-             .select("x", "y"))
-    reached = connected_components(links)
-    named = classes.join(reached, classes["least"] == reached["node"], "left").select(
-        "print", F.coalesce("component", "least").alias("component"))
+    reached = connected_components(pairs)
+    grouped = classes.join(reached, classes["print"] == reached["node"], "left").select(
+        "print", "least", F.coalesce("component", "print").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("least").alias("component"))
+    named = grouped.select("print", "group").join(smallest, "group")
     return printed.join(named, "print").select("id", "print", "component")

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 
+from corpus_pipeline import drop_near_copies
 from starloom.llm.components import connected_components
 from starloom.llm.simhash import close_pairs, fingerprint, near_duplicates
 from starloom.llm.words import word_runs
@@ -54,6 +55,22 @@ def test_documents_are_linked_to_the_smallest_id(documents):
     assert near_duplicates(documents()).collect() == []
 
 
+def test_documents_without_an_id_hold_their_group_together(spark, documents):
+    words = [f"w{i}" for i in range(300)]
+    prints = {}
+    for n in range(300):
+        text = " ".join([*words[:n], "other", *words[n + 1:]])
+        prints.setdefault(fingerprint(text, 3, 42), text)
+    apart = lambda a, b: bin((a ^ b) % 2**64).count("1")
+    a, b, c = next((a, b, c) for b in prints for a in prints for c in prints
+                   if 0 < apart(a, b) <= 2 and 0 < apart(b, c) <= 2 and apart(a, c) > 2)
+    docs = documents((5, prints[a]), (None, prints[b]), (8, prints[c]), (None, "quite another text here"))
+    got = {(r["id"], r["component"]) for r in near_duplicates(docs.limit(3)).collect()}
+    assert got == {(5, 5), (None, 5), (8, 5)}
+    kept = {(r["doc_id"], r["text"]) for r in drop_near_copies(spark, docs, "").collect()}
+    assert kept == {(5, prints[a]), (None, "quite another text here")}
+
+
 def test_components_of_random_graphs(spark):
     rng = np.random.default_rng(3)
     links = pd.DataFrame(rng.integers(0, 300, (220, 2)), columns=["x", "y"])
