@@ -130,8 +130,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_texts(read_table(spark, folder, "documents"), model)
     decoded = decode_ids(encoded.select("id", "ids", F.col("ids").alias("text")), model, "text")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
+    numbers = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(","))
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
-                          digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                          digest(numbers).alias("ids_sha256"),
                           digest(F.col("text")).alias("decoded_sha256"))
 
 

@@ -7,8 +7,8 @@ left. Characters without a piece become their bytes.
 
 Vocabularies hardly ever have pieces that mix letters with other characters or go on after
 a word. No merge crosses such a place then, so texts are encoded word by word and words
-met before are looked up. Every batch is compared with the sentencepiece library, which is
-authoritative.
+met before are looked up. The new words of every batch are compared with the sentencepiece
+library, which is authoritative.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ SPACE = "▁"  # stands for a space within pieces
 _WORD = re.compile(r" *[^\W\d_¹²³¼-¾]+| *(?:[\W\d_¹²³¼-¾](?<! ))+| +")
 # A single space between two other characters, where a long text can be cut.
 _GAP = re.compile("(?<=[^ ]) (?=[^ ])")
+_GUARD = "\x01"
+
+_packed = lambda ids: pack(f"<{len(ids)}i", *ids)
 
 codecs.register_error("each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
 
@@ -54,6 +58,7 @@ class PieceVocabulary:
             self.spelled[i] = bytes([value])
         self.spaced = frozenset(i for name, i in self.ids.items() if name.startswith(SPACE))
         self.room, self.known, self.older = room, {}, {}
+        self.fresh, self.mended = {}, {}
 
     def merge(self, word: str) -> list[str]:
         """Symbols of a word after all merges, the best-scored pair first and the left one on a tie."""
@@ -83,13 +88,14 @@ class PieceVocabulary:
 
         When the room is full, words not met since it last was are forgotten.
         """
-        found = self.older.get(word)
+        found = self.older.get(word) or self.mended.get(word)
         if found is None:
             ids = []
             for symbol in self.merge(word.replace(" ", SPACE)):
                 known = self.ids.get(symbol)
                 ids += [known] if known is not None else [self.bytes[b] for b in symbol.encode()]
-            found = np.array(ids, "<i4").tobytes()
+            self.fresh[word] = ids
+            found = _packed(ids)
         if len(word) <= 64:
             if len(self.known) >= self.room:
                 self.older, self.known = self.known, {}
@@ -112,6 +118,26 @@ class PieceVocabulary:
         first = next((i for i in ids if spelled[i]), None)
         return text[1:] if first in self.spaced else text
 
+    def differing(self) -> dict[str, bytes]:
+        """The words learned since the last call for which the library has other ids, with those ids.
+
+        A control character before a word keeps the library from putting a space there.
+        """
+        fresh, self.fresh = self.fresh, {}
+        lead = self.library.encode(_GUARD)
+        expected = self.library.encode([_GUARD + word for word in fresh], num_threads=1)
+        return {word: _packed(found[len(lead):]) for (word, own), found in zip(fresh.items(), expected)
+                if found != lead + own}
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` of each text, after the library confirmed or mended every new word."""
+        found = [self.encode(t) for t in texts]
+        if mended := self.differing():
+            self.mended |= mended
+            self.known, self.older = {}, {}
+            found = [self.encode(t) for t in texts]
+        return found
+
 
 @cache
 def vocabulary(path: str) -> PieceVocabulary:
@@ -128,16 +154,6 @@ def spans(text: str, size: int = 1 << 18) -> Iterator[str]:
     yield text[at:]
 
 
-def _checked(known: PieceVocabulary, texts: list[str]) -> list[bytes]:
-    """Own ids of texts; where the library finds others, they are taken."""
-    own = [known.encode(t) for t in texts]
-    for n, ids in enumerate(known.library.encode(texts, num_threads=1)):
-        expected = np.array(ids, "<i4").tobytes()
-        if own[n] != expected:
-            own[n] = expected
-    return own
-
-
 def _map_column(rows: DataFrame, name: str, kind: str, run: Callable[[pa.Array], pa.Array], slice_rows: int = 256) -> DataFrame:
     """Replace column ``name`` by what ``run`` makes of it, a few rows at a time."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +179,7 @@ def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
 
         def flush() -> None:
             nonlocal waiting, size
-            found.extend(_checked(known, waiting))
+            found.extend(known.encode_all(waiting))
             waiting, size = [], 0
 
         for n, text in enumerate(texts.to_pylist()):

@@ -35,6 +35,13 @@ def test_any_ids_decode_as_in_the_library(own, ids):
     assert own.decode(np.array(ids, "<i4")) == own.library.decode(ids)
 
 
+def test_the_library_mends_words_that_differ(monkeypatch):
+    own = PieceVocabulary(MODEL)
+    monkeypatch.setattr(own, "merge", list)  # merges nothing
+    texts = ["hello there", " and  hello 12.", ""]
+    assert [np.frombuffer(f, "<i4").tolist() for f in own.encode_all(texts)] == own.library.encode(texts)
+
+
 def test_long_texts_are_cut_only_at_single_spaces():
     text = "ab  cd e " * 50 + "x" * 100
     assert " ".join(spans(text, 20)) == text and len(list(spans(text, 20))) > 5
