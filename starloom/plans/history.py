@@ -1,8 +1,9 @@
-"""Committed loads of a warehouse: list them, go back to one, read them in SQL."""
+"""Committed loads of a warehouse: list them, go back to one, expire old ones, read them in SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,28 +16,52 @@ HISTORY_SCHEMA = ("load_no bigint, source string, table_name string, version str
                   "committed_at timestamp")
 
 
+@dataclass(frozen=True)
+class Load:
+    """A load that changed some table, with its number in commit order."""
+
+    number: int
+    load_id: str
+    record: dict
+
+    @property
+    def tables(self) -> dict[str, str]:
+        return _stored(self.record)
+
+
+def _stored(record: dict) -> dict[str, str]:
+    return {n: v for n, v in record["tables"].items() if n in SPECS}
+
+
+def numbered_loads(wh: Warehouse) -> list[Load]:
+    """Loads by number; those that left every table as it was, or went back to an earlier one, have none."""
+    loads, before = [], {}
+    for load_id in wh.load_ids():
+        record = wh.load_record(load_id)
+        if not record.get("restores") and _stored(record) != before:
+            loads.append(Load(len(loads) + 1, load_id, record))
+        before = _stored(record)
+    return loads
+
+
 def load_history(wh: Warehouse) -> DataFrame:
     """One row per committed load and table: its version, counted from 1, and its rows.
 
-    Loads that left every table as it was are not listed. The driver handles the
-    loads' records only; rows are counted by Spark, once per stored version.
+    Expired loads are not listed and keep their numbers. The driver handles the loads'
+    records only; rows are counted by Spark, once per stored version.
     """
-    listed, seen, before = [], {name: [] for name in SPECS}, {}
-    for load_id in wh.load_ids():
-        record = wh.load_record(load_id)
-        tables = {n: v for n, v in record["tables"].items() if n in SPECS}
-        if tables == before:
-            continue
-        before, number = tables, len({r[0] for r in listed}) + 1
-        for name, version in sorted(tables.items()):
+    listed, seen, kept, expired = [], {name: [] for name in SPECS}, {}, wh.expired_ids()
+    for load in numbered_loads(wh):
+        for name, version in sorted(load.tables.items()):
             if version not in seen[name]:
                 seen[name].append(version)
-            listed.append((number, record["source"], name, version, seen[name].index(version) + 1,
-                           dt.datetime.fromisoformat(record["committed_at"])))
+            if load.load_id not in expired:
+                kept[name, version] = None
+                listed.append((load.number, load.record["source"], name, version, seen[name].index(version) + 1,
+                               dt.datetime.fromisoformat(load.record["committed_at"])))
     loads = wh.spark.createDataFrame(listed, HISTORY_SCHEMA)
     counts = [wh.read(name, version).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("table_name"), F.lit(version).alias("version"), "rows")
-        for name, versions in seen.items() for version in versions]
+        F.lit(name).alias("table_name"), F.lit(version).alias("version"), "rows") for name, version in kept]
     if not counts:
         return loads.select("load_no", "source", "table_name", "table_version",
                             F.lit(0).cast("bigint").alias("rows"), "committed_at")
@@ -45,18 +70,40 @@ def load_history(wh: Warehouse) -> DataFrame:
 
 
 def roll_back(wh: Warehouse, load_no: int) -> None:
-    """Make the tables of the ``load_no``-th committed load current again, all at once.
+    """Make the tables of load ``load_no``, as ``load_history`` numbers it, current again, all at once.
 
     A new commit names the old table versions, so no data is copied and the load
-    that was current can be restored the same way. An unknown number fails and
-    changes nothing; going back to what is current changes nothing either.
+    that was current can be restored the same way. A number that is unknown or expired
+    fails and changes nothing; going back to what is current changes nothing either.
+    """
+    found = {load.number: load for load in numbered_loads(wh) if load.load_id not in wh.expired_ids()}
+    if load_no not in found:
+        raise ValueError(f"load {load_no} was never committed, or is expired")
+    load = found[load_no]
+    if load.record["tables"] != wh.manifest():
+        wh.commit(wh.next_load_id(), load.record["tables"], load.record["source"], restores=load.load_id)
+
+
+def expire_loads(wh: Warehouse, keep: int = 2) -> list[str]:
+    """Expire all but the ``keep`` newest loads and the current one, and delete what only they used.
+
+    Loads leave the history before any data goes, so a stop never leaves a listed load
+    without its data; running again then deletes the rest. Data written by other processes
+    is not deleted: its folders and files are returned for their owner to remove.
     """
-    loads = wh.load_ids()
-    if not 1 <= load_no <= len(loads):
-        raise ValueError(f"load {load_no} was never committed")
-    tables = wh.manifest(loads[load_no - 1])
-    if tables != wh.manifest():
-        wh.commit(wh.next_load_id(), tables, wh.load_record(loads[load_no - 1])["source"])
+    if keep < 1:
+        raise ValueError("at least one load must be kept")
+    loads, current = numbered_loads(wh), wh.current_load()
+    if current is None:
+        return []
+    restored = wh.load_record(current).get("restores")
+    staying = {load.load_id for load in loads if load.load_id not in wh.expired_ids()}
+    staying = {i for i in staying if i in {load.load_id for load in loads[-keep:]} or i == restored}
+    for load in loads:
+        if load.load_id not in staying and load.tables != _stored(wh.load_record(current)):
+            wh.expire(load.load_id)
+    expired = wh.expired_ids()
+    return wh.remove_unused([current, *[load.load_id for load in loads if load.load_id not in expired]])
 
 
 def create_views(wh: Warehouse) -> list[str]:

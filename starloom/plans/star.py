@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_columns, date_key, days_between, year_of_key
 from ..operators.keyed import dense_keys, keep_first, materialize, merge_keyed, number_sorted
 from ..sources.extract import assess_extract, rejected_row_ids, rejected_values, valid_lines
-from ..sources.warehouse import Warehouse, input_fingerprint
+from ..sources.warehouse import Warehouse, input_fingerprint, open_warehouse
 from ..tables import (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SHIP_MODE,
                       DIMENSIONS, FACT_LOOKUPS, FACT_ORDER_LINES, STAR_TABLES, TableSpec, conform)
 
@@ -155,21 +155,28 @@ def _laid_out(fact: DataFrame) -> DataFrame:
             .sortWithinPartitions("order_year", "order_date_key", "customer_key", "product_key"))
 
 
-def replace_fact_lines(wh: Warehouse, base: str, version: str, gone: DataFrame, lines: DataFrame) -> None:
+def replace_fact_lines(wh: Warehouse, base: str, version: str, gone: DataFrame, lines: DataFrame,
+                       small: int = 32 << 20) -> None:
     """Write a fact version in which ``lines`` stand in for the stored lines of the ids in ``gone``.
 
-    Only order years that lose or gain a line are written; the files of every other
-    year belong to the new version as they are. Both inputs should be stored as
-    files: Spark then knows their size and decides by it whether to broadcast them.
+    Only files that lose a line are rewritten; all others belong to the new version as
+    they are. Files of less than ``small`` bytes in years that gain lines are merged with
+    them, so updates do not leave more and more small files. ``gone`` and ``lines`` should be
+    stored as files: Spark then knows their size and decides by it whether to broadcast them.
     """
-    name = FACT_ORDER_LINES.name
-    stored, lines = wh.table(name, base), with_order_year(conform(lines, FACT_ORDER_LINES))
-    left = stored.join(gone, "source_row_id", "left_semi")
-    years = [r[0] for r in left.select("order_year").union(lines.select("order_year")).distinct().collect()]
-    folders = {f"order_year={year}" for year in years}
-    kept = {attempt: [n for n in names if n not in folders]
-            for attempt, names in wh.partitions(name, wh.manifest(base)[name]).items()}
-    staying = stored.where(F.col("order_year").isin(years)).join(gone, "source_row_id", "left_anti")
+    name, before = FACT_ORDER_LINES.name, wh.manifest(base)[FACT_ORDER_LINES.name]
+    stored, lines = wh.read(name, before, file_col="_file"), with_order_year(conform(lines, FACT_ORDER_LINES))
+    losing = {r[0] for r in stored.join(gone, "source_row_id", "left_semi").select("_file").distinct().collect()}
+    gaining = {f"order_year={r[0]}" for r in lines.select("order_year").distinct().collect()}
+    rewritten, kept = set(), {}
+    for file, size in wh.files(name, before).items():
+        load, attempt, folder, part = file.split("/")
+        if file in losing or size < small and folder in gaining:
+            rewritten.add(file)
+        else:
+            kept.setdefault(f"{load}/{attempt}", []).append(f"{folder}/{part}")
+    staying = (stored.where(F.col("_file").isin(*rewritten)).drop("_file")
+               .join(gone, "source_row_id", "left_anti"))
     wh.write(_laid_out(staying.unionByName(lines)), name, version, partition_by=["order_year"],
              options=FACT_WRITE_OPTIONS, kept=kept)
 
@@ -183,7 +190,7 @@ def _counts(wh: Warehouse, versions: dict[str, str]) -> DataFrame:
 
 # -- full load --------------------------------------------------------------
 
-def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str | None = None,
+def load_star(spark: SparkSession, raw_lines: DataFrame, root: str | Warehouse, load_id: str | None = None,
               fingerprint: str | None = None, tables: tuple[str, ...] | None = None) -> DataFrame:
     """Load an order extract into the warehouse at ``root``; return rows per table.
 
@@ -191,9 +198,9 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str, load_id: str
     the fact, whose lookups are checked before it is written; the manifest
     that makes the new star current is written last. Re-running with the same
     ``load_id`` and input redoes only tables not yet published and yields the same
-    keys. ``tables`` limits the run to some tables (the rest are left for later).
+    keys. ``root`` may be a warehouse that is open already. ``tables`` limits the run to some tables (the rest are left for later).
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     load_id = load_id or wh.next_load_id()
     if fingerprint is None:
         fingerprint = input_fingerprint(raw_lines)
@@ -236,7 +243,7 @@ def _outcome_counts(table: str, merged: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
 
 
-def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str,
+def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str | Warehouse,
                           load_id: str | None = None) -> DataFrame:
     """Load a later extract onto the current star; return the load report.
 
@@ -246,9 +253,9 @@ def load_star_incremental(spark: SparkSession, raw_updates: DataFrame, root: str
     order year was, new lines are added and absent ones stay. Stored surrogate
     keys never change and new keys continue from the stored maximum. Every table
     gets a new version, so nothing the load reads is overwritten; the new fact
-    version shares the files of all order years in which no line changed.
+    version shares all files in which no line changed.
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     base = wh.current_load()
     if base is None:
         raise RuntimeError("no star to load onto: run load_star first")
