@@ -250,6 +250,43 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return history(wh)
 
 
+def expire_loads(spark: SparkSession, folder: str, keep: int = 2) -> DataFrame:
+    """The loads that are left, with their tables, after all but the ``keep`` newest of three expired."""
+    from .plans.history import expire_loads as expire
+    from .plans.history import load_history as history
+    from .plans.notes_load import load_product_notes as load_notes
+    wh = Warehouse(spark, star_root(spark, folder, with_updates=True, purpose=f"newest-{keep}-loads"))
+    with _lock:
+        if wh.current_load() == "L000002":
+            load_notes(spark, _feed(spark, folder), wh.table("dim_product"), wh.root)
+        expire(wh, keep)
+    return history(wh).select("load_no", "table_name", "rows")
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows stored and set aside by one build from both extracts and the note feed."""
+    from .plans.build import build_warehouse as build
+    lines, updates = (read_extract_table(spark, table_path(folder, t)) for t in ("order_lines", "order_line_updates"))
+    return build(spark, lines, updates, _feed(spark, folder), warehouse_root(spark, folder, "built"))
+
+
+def refresh_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored monthly sales summary after the later extract was loaded and the summary refreshed."""
+    from .plans.summary import refresh_sales_summary as refresh
+    wh = Warehouse(spark, star_root(spark, folder, purpose="summarized"))
+    with _lock:
+        if wh.current_load() == "L000001":
+            refresh(wh)
+            load_star_incremental(spark, read_extract_table(spark, table_path(folder, "order_line_updates")), wh)
+        return refresh(wh)
+
+
+def answer_sql_questions(spark: SparkSession, folder: str, questions: dict[str, str] | None = None) -> DataFrame:
+    """Answers to business questions written in SQL over the stored star, one row per cell."""
+    from .plans.questions import answer_questions
+    return answer_questions(Warehouse(spark, star_root(spark, folder)), questions)
+
+
 # -- enrichment ---------------------------------------------------------------
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,6 +343,12 @@ def feed_entry_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return entry_resolution(feed_entries(_feed(spark, folder)), star(spark, folder).dim_product)
 
 
+def suggest_note_products(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """The product with the closest name for every feed name that matches no product."""
+    from .plans.name_matches import suggest_products
+    return suggest_products(feed_entry_resolution(spark, folder), star(spark, folder).dim_product, max_edits)
+
+
 def notes_by_type(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.enrich import notes_by_type as count
     return count(load_product_notes(spark, folder))

@@ -94,16 +94,14 @@ def expire_loads(wh: Warehouse, keep: int = 2) -> list[str]:
     if keep < 1:
         raise ValueError("at least one load must be kept")
     loads, current = numbered_loads(wh), wh.current_load()
-    if current is None:
+    if not loads:
         return []
-    restored = wh.load_record(current).get("restores")
-    staying = {load.load_id for load in loads if load.load_id not in wh.expired_ids()}
-    staying = {i for i in staying if i in {load.load_id for load in loads[-keep:]} or i == restored}
+    now = [load.load_id for load in loads if load.tables == _stored(wh.load_record(current))][-1]
+    staying = {now, *[load.load_id for load in loads[-keep:]]} - (wh.expired_ids() - {now})
     for load in loads:
-        if load.load_id not in staying and load.tables != _stored(wh.load_record(current)):
+        if load.load_id not in staying:
             wh.expire(load.load_id)
-    expired = wh.expired_ids()
-    return wh.remove_unused([current, *[load.load_id for load in loads if load.load_id not in expired]])
+    return wh.remove_unused([current, *staying])
 
 
 def create_views(wh: Warehouse) -> list[str]:

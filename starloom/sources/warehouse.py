@@ -144,17 +144,21 @@ class Warehouse:
         """A published version: what it wrote, and what it keeps of earlier ones.
 
         ``file_col`` adds the name of each row's file, as ``files`` gives it. ``apart_from``
-        names another version, whose files are left out where both share them.
+        names another version of a partitioned table, whose files are left out where both share them.
         """
         own, marker = self.data_path(table, version), self._marker(table, version)
-        schema = StructType.fromJson(marker["schema"])
-        shared = self.partitions(table, apart_from) if apart_from else {}
-        parts = [] if f"{version}/{marker['attempt']}" in shared else [self.spark.read.schema(schema).parquet(own)]
-        for attempt, names in marker["kept"].items():
-            base, left_out = f"{self.root}/{table}/{attempt}", shared.get(attempt, ())
-            if names := [n for n in names if n not in left_out and n.split("/")[0] not in left_out]:
-                parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(
-                    *[f"{base}/{n}" for n in names]))
+        schema, wanted, parts = StructType.fromJson(marker["schema"]), marker["kept"], []
+        if apart_from:
+            wanted = {}
+            for file in self.files(table, version).keys() - self.files(table, apart_from).keys():
+                load, attempt, name = file.split("/", 2)
+                wanted.setdefault(f"{load}/{attempt}", []).append(name)
+        else:
+            parts.append(self.spark.read.schema(schema).parquet(own))
+        for attempt, names in wanted.items():
+            base = f"{self.root}/{table}/{attempt}"
+            parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(
+                *[f"{base}/{n}" for n in names]))
         if file_col:
             name = F.regexp_extract("_metadata.file_path", "((?:[^/]+/){3}[^/]+)$", 1)
             parts = [part.select("*", name.alias(file_col)) for part in parts]
@@ -243,6 +247,7 @@ class Warehouse:
                     needed = shared.get(f"{table}/{version}/{attempt}", set())
                     for path in self._unneeded(f"{self.path(table, version)}/{attempt}", needed):
                         if f"{self.path(table, version)}/{attempt}" in _written:
+                            self._fs.delete(self._Path(f"{self.path(table, version)}/{MARKER}"), False)
                             self._fs.delete(self._Path(path), True)
                         else:
                             left.append(path)
