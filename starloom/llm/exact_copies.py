@@ -26,14 +26,17 @@ def sha256_text(text_col: str) -> Column:
     return F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
 
 
-def follow_digests(spark: SparkSession, arrivals: str, index: str) -> DataFrame:
+def follow_digests(spark: SparkSession, arrivals: str, index: str, per_store: int = 1_000_000) -> DataFrame:
     """Stream the files under ``arrivals`` into the keyed state under ``index``.
 
     Returns (digest, keep_id, located, group_size), the latest state of each digest.
     Files that an earlier call has read are not read again, so calling it once
-    more after new files arrived continues the same state.
+    more after new files arrived continues the same state. Its number of stores is set by
+    the first call, for about ``per_store`` documents each, and never changes.
     """
     own = spark.newSession()
+    stores = max(spark.sparkContext.defaultParallelism, spark.read.parquet(arrivals).count() // per_store)
+    own.conf.set("spark.sql.shuffle.partitions", stores)
     for name, value in _STATE.items():
         own.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
     schema = spark.read.parquet(arrivals).schema

@@ -35,14 +35,15 @@ class WordCache:
 
     Spaces and line ends always end a token, so a text's ids are its words' ids in
     order, and words met before are not tokenized again. A-Z are lower-cased first,
-    as the tokenizer would. Once ``room`` words are held, further ones are forgotten
+    as the tokenizer would. Texts with the name of a special token, which stands for that
+    token, are tokenized whole. Once ``room`` words are held, further ones are forgotten
     after use; the frequent words are then long known.
     """
 
     def __init__(self, path: str, room: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.room, self.known = room, {}
         self.gap = self._ids("\x01")[0]
 
@@ -68,11 +69,14 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; texts given together are learned together."""
-        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        low = [text.encode().lower() for text in texts]
+        whole = {n for n, text in enumerate(low) if any(name in text for name in self.special)}
+        split = [[] if n in whole else text.replace(b"\n", b" ").split(b" ") for n, text in enumerate(low)]
         new = [w for w in set().union(*split) if w not in self.known]
         if new:
             self.learn(new)
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = [self._ids(texts[n]).tobytes() if n in whole else b"".join(map(self.known.__getitem__, words))
+               for n, words in enumerate(split)]
         if len(self.known) > self.room:
             for word in new:
                 del self.known[word]
@@ -162,26 +166,39 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group: int = 4096,
+                full: float = 0.99) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to (id, piece, length, ...) rows.
 
     Pieces are dealt to groups of about ``group`` by a hash, so every group sees
-    the same mix of lengths and leaves at most a few sequences part-filled.
+    the same mix of lengths. Every group leaves some sequences part-filled; the pieces of
+    all that hold less than the share ``full`` of their tokens are packed together once more.
     Repeated rows are packed each on their own.
     """
-    pieces = materialize(pieces)
-    groups = max(1, math.ceil(pieces.count() / group))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = best_fit(rows["length"].to_numpy(np.int64), capacity)
-        return rows.assign(sequence_id=rows["lot"].to_numpy(np.int64) * (1 << 32) + sequence,
-                           offset=offset).drop(columns="lot")
+    def packed(some: DataFrame, groups: int, first: int) -> DataFrame:
+        def run(rows: pd.DataFrame) -> pd.DataFrame:
+            lengths = rows["length"].to_numpy(np.int64)
+            sequence, offset = best_fit(lengths, capacity)
+            filled = np.bincount(sequence, lengths)[sequence] / capacity.tokens
+            return rows.assign(sequence_id=rows["lot"].to_numpy(np.int64) * (1 << 32) + sequence,
+                               offset=offset, filled=filled).drop(columns="lot")
 
-    # Equal rows differ in the row's number, which spreads them over the groups.
-    lot = F.pmod(F.xxhash64("id", "piece", F.monotonically_increasing_id()), F.lit(groups))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.withColumn("lot", lot).groupBy("lot").applyInPandas(
-        run, f"{schema}, sequence_id long, offset long")
+        # Equal rows differ in the row's number, which spreads them over the groups.
+        lot = F.pmod(F.xxhash64("id", "piece", F.monotonically_increasing_id()), F.lit(groups)) + first
+        return some.withColumn("lot", lot).groupBy("lot").applyInPandas(
+            run, f"{schema}, sequence_id long, offset long, filled double")
+
+    pieces = materialize(pieces)
+    groups = max(1, math.ceil(pieces.count() / group))
+    once = packed(pieces, groups, 0)
+    if groups > 1:
+        once = materialize(once)
+        loose = once.where(F.col("filled") < full).select(pieces.columns)
+        once = once.where(F.col("filled") >= full).union(
+            packed(loose, max(1, math.ceil(loose.count() / group)), groups))
+    return once.drop("filled")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

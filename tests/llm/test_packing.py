@@ -6,13 +6,12 @@ from tokenizers import Tokenizer
 
 from starloom.llm.packing import Capacity, WordCache, best_fit, cut_pieces, join_sequences, pack_pieces
 
-TEXTS = [None, "", " ", "Hello, World!", "it's 2024\tnow\u00a0then \x01 odd\x1cone\r\nCAFÉ e\u0301 ΟΔΟΣ İx <|endoftext|>",
+TEXTS = [None, "", " ", "Hello, World!", "it's 2024\tnow\u00a0then \x01 odd\x1cone\r\nCAFÉ e\u0301 ΟΔΟΣ İx <|endoftext|>", "a<|ENDOFTEXT|>b <|startoftext|",
          "a  b\n\nc...d the, the. the!!*** x's, …, it's. e\u0301, <|a|> don't!'s.", "naïve \u2028 日本語 テスト", "word " * 3000, "\x01", "x" * 9000]
 
 
 def test_ids_equal_those_of_the_whole_text(tokenizer):
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     cache = WordCache(tokenizer, room=3)
     texts = [t or "" for t in TEXTS]
     for some in (texts, texts[:4], texts[3:], []):
@@ -41,7 +40,6 @@ def test_documents_come_back_whole_from_their_sequences(documents, tokenizer):
     check_layout(rows, Capacity(tokens=1000))
     whole = {r["sequence_id"]: bytes(r["ids"]) for r in join_sequences(packed).collect()}
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     for key, text in enumerate(TEXTS):
         own = sorted((r for r in rows if r["id"] == key), key=lambda r: r["piece"])
         data = b"".join(whole[r["sequence_id"]][4 * r["offset"]:4 * (r["offset"] + r["length"])] for r in own)
@@ -60,5 +58,17 @@ def test_every_capacity_holds_and_sequences_are_full(capacity):
         assert used <= 1.01 * lengths.sum() / capacity.tokens + 1
 
 
+def test_groups_share_their_part_filled_sequences(spark):
+    lengths = np.random.default_rng(3).integers(1, 900, 2000).tolist()
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "id long, piece int, length long")
+    rows = pack_pieces(pieces, Capacity(tokens=1000), group=50).collect()
+    assert sorted(r["id"] for r in rows) == list(range(2000))
+    used = check_layout(rows, Capacity(tokens=1000))
+    alone = check_layout([{"sequence_id": (lot, s), "offset": o, "length": n} for lot in range(40) for s, o, n in zip(
+        *best_fit(np.array(lengths[50 * lot:50 * lot + 50]), Capacity(tokens=1000)), lengths[50 * lot:50 * lot + 50])],
+        Capacity(tokens=1000))
+    assert used < alone - 10
+
+
 def test_an_empty_table_gives_no_pieces(documents, tokenizer):
     assert pack_pieces(cut_pieces(documents(), tokenizer)).collect() == []
