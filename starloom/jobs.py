@@ -281,6 +281,16 @@ def refresh_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
         return refresh(wh)
 
 
+def distinct_order_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders and customers for every mix of year, month, region, category and segment."""
+    from .plans.order_cube import distinct_order_cube as cube
+    with _lock:
+        wh = Warehouse(spark, warehouse_root(spark, folder, "order-cube"))
+        if wh.current_load() is None:
+            load_star(spark, read_extract_table(spark, table_path(folder, "order_lines")), wh)
+        return cube(wh)
+
+
 def answer_sql_questions(spark: SparkSession, folder: str, questions: dict[str, str] | None = None) -> DataFrame:
     """Answers to business questions written in SQL over the stored star, one row per cell."""
     from .plans.questions import answer_questions

@@ -8,6 +8,7 @@ from starloom import jobs
 from starloom.plans import build as build_module
 from starloom.plans.build import ConstraintError, build_warehouse, check_constraints
 from starloom.plans.history import expire_loads, load_history, roll_back
+from starloom.plans.order_cube import distinct_order_cube
 from starloom.plans.questions import answer_questions, default_questions
 from starloom.plans.reports import sales_by_region, top_products
 from starloom.plans.star import load_star, load_star_incremental, open_star
@@ -123,3 +124,11 @@ def test_questions_are_answered_cell_by_cell(spark, scratch):
 
 def test_repeated_json_keys_are_valid(spark):
     assert rejected_files(feed(spark, '[{"product_key": 1, "product_key": 2}]')).collect() == []
+
+
+def test_order_cube_of_an_empty_star_has_a_total(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    load_star(spark, frame(spark, [line(1, sales="bad")]), wh)
+    assert [tuple(r) for r in distinct_order_cube(wh).collect()] == [(None,) * 5 + (0, 0, 0)]
+    loads = wh.load_ids()
+    assert distinct_order_cube(wh).count() == 1 and wh.load_ids() == loads
