@@ -11,7 +11,7 @@ then scores every document.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
@@ -28,13 +28,14 @@ STEM_LENGTHS = range(1, 13)
 
 
 def mine_stems(texts: DataFrame, chance: float = 1e-6, lift: float = 20.0) -> list[str]:
-    """Word beginnings that mark toxic texts, the most frequent first.
+    """Word beginnings and whole words that mark toxic texts, the most frequent first.
 
     ``texts`` has ``text`` and a 0/1 ``label``. A stem must occur ``lift`` times as
     often per toxic text as per other text, and so often that a stem spread evenly over
     all texts would look like this with a probability below ``chance``. That depends on
     counts, not on the share of toxic texts a stem is in. Of stems that extend each
-    other, the longest that keeps nine tenths of the occurrences stays.
+    other, the longest that keeps nine tenths of the occurrences stays. Whole words, which
+    end with a space here, stand only where no beginning of theirs is a stem.
     """
     toxic, clean = texts.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not toxic or not clean:
@@ -47,13 +48,13 @@ def mine_stems(texts: DataFrame, chance: float = 1e-6, lift: float = 20.0) -> li
              .groupBy("w").agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n")))
     stems = words.select("bad", "n", F.explode(F.array_distinct(F.transform(
         F.array(*[F.lit(k) for k in STEM_LENGTHS]), lambda k: F.substring("w", F.lit(1), k)))).alias("stem"))
-    counted = (stems.where(F.length("stem") >= STEM_LENGTHS[0]).groupBy("stem")
+    counted = (stems.union(words.select("bad", "n", F.concat("w", F.lit(" ")))).where("trim(stem) <> ''").groupBy("stem")
                .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
                .where((bad > 0) & (bad / toxic > lift * (other + 1) / (clean + 1)))
                .where(surprise > -math.log(chance)))
     found = {r["stem"]: r["bad"] for r in counted.select("stem", "bad").collect()}
     beginnings = lambda stem: [stem[:k] for k in range(1, len(stem))]
-    replaced = {b for stem in found for b in beginnings(stem) if found[stem] >= 0.9 * found.get(b, math.inf)}
+    replaced = {b for stem in found if stem[-1] != " " for b in beginnings(stem) if found[stem] >= 0.9 * found.get(b, math.inf)}
     chosen: dict[str, None] = {}
     for stem in sorted(found.keys() - replaced, key=lambda s: (-found[s], s)):
         if not any(b in chosen for b in beginnings(stem)):
@@ -61,43 +62,87 @@ def mine_stems(texts: DataFrame, chance: float = 1e-6, lift: float = 20.0) -> li
     return list(chosen)
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of few values other than zero: the place of each, sorted by row, and the value."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> SparseRows:
+        row, column = np.nonzero(dense)
+        return cls(row, column, dense[row, column].astype(float), dense.shape)
+
+    def beside(self, dense: np.ndarray) -> SparseRows:
+        """The same rows with more columns at the end."""
+        more = SparseRows.of(dense)
+        row = np.concatenate([self.row, more.row])
+        order = np.argsort(row, kind="stable")
+        return SparseRows(row[order], np.concatenate([self.column, more.column + self.shape[1]])[order],
+                          np.concatenate([self.value, more.value])[order],
+                          (self.shape[0], self.shape[1] + more.shape[1]))
+
+    def by_row(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weighted columns of every row."""
+        return np.bincount(self.row, self.value * weights[self.column], minlength=self.shape[0])
+
+    def by_column(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weighted rows of every column."""
+        return np.bincount(self.column, self.value * weights[self.row], minlength=self.shape[1])
+
+    def products(self, weights: np.ndarray) -> np.ndarray:
+        """Weighted sum over rows of the products of any two columns; few rows at a time are written out."""
+        found, step = np.zeros((self.shape[1], self.shape[1])), max(1, 4_000_000 // max(1, self.shape[1]))
+        for at in range(0, self.shape[0], step):
+            some = slice(*np.searchsorted(self.row, [at, at + step]))
+            part = np.zeros((min(step, self.shape[0] - at), self.shape[1]))
+            part[self.row[some] - at, self.column[some]] = self.value[some]
+            found += (part * weights[at:at + step, None]).T @ part
+        return found
+
+
 @dataclass(frozen=True)
 class StemCounter:
-    """Counts, per text, the words that begin with each stem; stems after the first ``apart`` are counted together."""
+    """Counts, per text, the words that begin with each stem, or that equal it if it ends with a space."""
 
     stems: tuple[str, ...]
-    apart: int = 220
 
-    @property
-    def columns(self) -> int:
-        return min(len(self.stems), self.apart + 1)
-
-    def __call__(self, texts: pd.Series) -> np.ndarray:
-        """One column per stem or for all the later ones, then the number of characters in thousands."""
-        finder = ahocorasick.Automaton()
+    def __call__(self, texts: pd.Series) -> tuple[SparseRows, np.ndarray]:
+        """One column per stem, and the texts' numbers of characters in thousands."""
+        finder, places = ahocorasick.Automaton(), {}
         for n, stem in enumerate(self.stems):
-            finder.add_word(stem, (min(n, self.apart), len(stem)))
+            places.setdefault(stem.rstrip(" "), [None, None])[stem.endswith(" ")] = n
+        for letters, (begins, equals) in places.items():
+            finder.add_word(letters, (len(letters), begins, equals))
         finder.make_automaton()
-        counts = np.zeros((len(texts), self.columns + 1))
+        counts: dict[tuple[int, int], int] = {}
+        sizes = np.zeros(len(texts))
         for row, text in enumerate(texts):
             low = (text or "").lower()
-            counts[row, -1] = len(low) / 1000
-            for end, (n, size) in finder.iter(low) if self.stems else ():
-                before = end - size
-                if before < 0 or not low[before].isalpha():
-                    counts[row, n] += 1
-        return counts
-
-
-def cast_votes(counts: np.ndarray) -> np.ndarray:
+            sizes[row] = len(low) / 1000
+            for end, (size, begins, equals) in finder.iter(low) if places else ():
+                if end >= size and low[end - size].isalpha():
+                    continue
+                if begins is not None:
+                    counts[row, begins] = counts.get((row, begins), 0) + 1
+                if equals is not None and not low[end + 1:end + 2].isalpha():
+                    counts[row, equals] = counts.get((row, equals), 0) + 1
+        found = np.array([(*place, times) for place, times in sorted(counts.items())], int).reshape(-1, 3)
+        return SparseRows(found[:, 0], found[:, 1], found[:, 2].astype(float), (len(texts), len(self.stems))), sizes
+
+
+def cast_votes(counts: SparseRows, sizes: np.ndarray) -> SparseRows:
     """Votes for toxic (1) or none (0): a lexicon voter per stem, then four pattern voters."""
-    stems, size = counts[:, :-1], counts[:, -1]
-    total = stems.sum(axis=1)
-    patterns = [total >= 2, total >= 4, (stems > 0).sum(axis=1) >= 2, total > 2 * np.maximum(size, 0.5)]
-    return np.column_stack([stems > 0, *patterns]).astype(float)
+    total = counts.by_row(np.ones(counts.shape[1]))
+    fired = replace(counts, value=np.ones(len(counts.value)))
+    patterns = [total >= 2, total >= 4, fired.by_row(np.ones(counts.shape[1])) >= 2, total > 2 * np.maximum(sizes, 0.5)]
+    return fired.beside(np.column_stack(patterns).astype(float))
 
 
-def label_model(votes: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:
+def label_model(votes: SparseRows, share: float, rounds: int = 50) -> np.ndarray:
     """Probability of toxic per row of votes, from agreement among voters alone.
 
     Expectation maximisation estimates, for every voter, how often it fires on toxic
@@ -105,38 +150,43 @@ def label_model(votes: np.ndarray, share: float, rounds: int = 50) -> np.ndarray
     once the label is known measure how far voters repeat each other; each voter
     then counts only for the part that is its own.
     """
-    fires = votes.sum(axis=1)
-    p = np.where(fires > 0, 0.9, share / 10)
+    together = votes.products(np.ones(votes.shape[0]))
+    p = np.where(votes.by_row(np.ones(votes.shape[1])) > 0, 0.9, share / 10)
     own = np.ones(votes.shape[1])
     for step in range(rounds):
-        toxic, clean = p.sum() + 1e-9, (1 - p).sum() + 1e-9
-        hit = np.clip((votes.T @ p + 0.5) / (toxic + 1), 1e-4, 1 - 1e-4)
-        false = np.clip((votes.T @ (1 - p) + 0.05) / (clean + 1), 1e-5, 1 - 1e-4)
+        on_toxic, on_clean = votes.by_column(p), votes.by_column(1 - p)
+        hit = np.clip((on_toxic + 0.5) / (p.sum() + 1), 1e-4, 1 - 1e-4)
+        false = np.clip((on_clean + 0.05) / ((1 - p).sum() + 1), 1e-5, 1 - 1e-4)
         if step % 10 == 9:
-            rest = votes - np.outer(p, hit) - np.outer(1 - p, false)
-            spread = rest.T @ rest / max(1, len(votes))
-            scale = np.sqrt(np.diag(spread)) + 1e-9
+            # Products of what remains of two voters' votes once the expected ones, p*hit + (1-p)*false, are taken off.
+            mixed = np.outer(on_toxic, hit) + np.outer(on_clean, false)
+            expected = (p @ p * np.outer(hit, hit) + (1 - p) @ (1 - p) * np.outer(false, false)
+                        + p @ (1 - p) * (np.outer(hit, false) + np.outer(false, hit)))
+            spread = (together - mixed - mixed.T + expected) / max(1, len(p))
+            scale = np.sqrt(np.diag(spread).clip(0)) + 1e-9
             own = 1 / np.clip(spread / np.outer(scale, scale), 0, 1).sum(axis=1).clip(1)
-        logit = np.log(share / (1 - share)) + (
-            votes * np.log(hit / false) + (1 - votes) * np.log((1 - hit) / (1 - false))) @ own
+        silent = np.log((1 - hit) / (1 - false))
+        logit = np.log(share / (1 - share)) + silent @ own + votes.by_row((np.log(hit / false) - silent) * own)
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return p
 
 
-def classifier_inputs(counts: np.ndarray) -> np.ndarray:
-    total = counts[:, :-1].sum(axis=1)
-    return np.column_stack([np.log1p(counts[:, :-1]), np.log1p(total), total / (counts[:, -1] + 0.5),
-                            np.ones(len(counts))])
+def classifier_inputs(counts: SparseRows, sizes: np.ndarray) -> SparseRows:
+    total = counts.by_row(np.ones(counts.shape[1]))
+    return replace(counts, value=np.log1p(counts.value)).beside(np.column_stack(
+        [np.log1p(total), total / (sizes + 0.5), np.ones(len(sizes))]))
 
 
-def fit_linear(rows: np.ndarray, targets: np.ndarray, ridge: float = 0.1, rounds: int = 30) -> np.ndarray:
+def fit_linear(rows: SparseRows, targets: np.ndarray, ridge: float = 0.1, rounds: int = 30) -> np.ndarray:
     """Weights of a logistic regression on targets between 0 and 1, by Newton steps."""
     weights = np.zeros(rows.shape[1])
     penalty = ridge * np.eye(rows.shape[1])
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (targets - p) - ridge * weights
-        weights += np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + penalty, slope)
+        p = 1 / (1 + np.exp(-np.clip(rows.by_row(weights), -30, 30)))
+        change = np.linalg.solve(rows.products(p * (1 - p)) + penalty, rows.by_column(targets - p) - ridge * weights)
+        weights += change
+        if np.abs(change).max() < 1e-9:
+            break
     return weights
 
 
@@ -146,7 +196,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(classifier_inputs(self.counter(texts)) @ self.weights, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(classifier_inputs(*self.counter(texts)).by_row(self.weights), -30, 30)))
 
 
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -165,17 +215,22 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
 
     def count(batches):
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"].astype(float), "counts": list(counter(batch["text"]))})
+            found, sizes = counter(batch["text"])
+            cuts = np.searchsorted(found.row, np.arange(1, len(batch)))
+            yield pd.DataFrame({"label": batch["label"].astype(float), "size": sizes,
+                                "stems": np.split(found.column, cuts), "times": np.split(found.value, cuts)})
 
-    found = texts.mapInPandas(count, "label double, counts array<double>").toPandas()
-    counts = np.array(found["counts"].tolist(), float).reshape(len(found), counter.columns + 1)
-    labels = found["label"].to_numpy(float)
     # Rows come in no fixed order; sorting makes the fit the same on every run.
-    order = np.lexsort(np.column_stack([counts, labels]).T)
-    counts, labels = counts[order], labels[order]
+    found = texts.mapInPandas(count, "label double, size double, stems array<int>, times array<double>").orderBy(
+        "label", "size", "stems", "times").toPandas()
+    labels, sizes = found["label"].to_numpy(float), found["size"].to_numpy(float)
+    flat = lambda lists, kind: np.concatenate([np.zeros(0, kind), *lists]).astype(kind)
+    counts = SparseRows(np.repeat(np.arange(len(found)), found["stems"].map(len).to_numpy(int)),
+                        flat(found["stems"], int), flat(found["times"], float), (len(found), len(counter.stems)))
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    weights = fit_linear(classifier_inputs(counts), label_model(cast_votes(counts), share))
-    level = np.column_stack([classifier_inputs(counts) @ weights, np.ones(len(counts))])
+    inputs = classifier_inputs(counts, sizes)
+    weights = fit_linear(inputs, label_model(cast_votes(counts, sizes), share))
+    level = SparseRows.of(np.column_stack([inputs.by_row(weights), np.ones(len(labels))]))
     slope, shift = fit_linear(level, labels, ridge=0.01) if len(labels) else (1.0, 0.0)
     weights = weights * slope
     weights[-1] += shift

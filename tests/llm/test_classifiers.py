@@ -4,7 +4,7 @@ import pytest
 
 from starloom.llm.boosting import fit_trees
 from starloom.llm.quality import fit_quality, statistics, with_quality
-from starloom.llm.toxicity import cast_votes, fit_toxicity, label_model, mine_stems, with_toxicity
+from starloom.llm.toxicity import SparseRows, StemCounter, cast_votes, fit_toxicity, label_model, mine_stems, with_toxicity
 
 
 def test_trees_learn_a_rule_with_two_features():
@@ -61,6 +61,38 @@ def test_rare_and_short_insults_count(spark):
     assert mine_stems(spark.createDataFrame(rows, "text string, label int")) == ["zukko", "qib"]
 
 
+def test_whole_words_count_where_harmless_words_begin_like_them(spark):
+    """Invented insults: one begins many harmless words, one shares its first 14 letters with a harmless word."""
+    rows = [(f"plain words {'qib' if n % 2 else 'zukkozukkozukkol'} here", 1) for n in range(2000)]
+    rows += [(f"plain words {'qiban qibor' if n % 2 else 'zukkozukkozukkis'} here", 0) for n in range(8000)]
+    assert sorted(mine_stems(spark.createDataFrame(rows, "text string, label int"))) == ["qib ", "zukkozukkozukkol "]
+    counts, _ = StemCounter(("qib ", "qib"))(pd.Series(["qib, QIBAN aqib qib", None, ""]))
+    assert list(zip(counts.row, counts.column, counts.value)) == [(0, 0, 2), (0, 1, 3)]
+
+
+def test_each_of_300_stems_is_weighed_by_itself(spark):
+    """Invented insults, each in a few texts only; the last one is as telling as the first."""
+    letters = "bcdfghjklm"
+    insults = [f"z{letters[n // 100]}{letters[n // 10 % 10]}{letters[n % 10]}ux" for n in range(300)]
+    docs = spark.createDataFrame(
+        [(n, f"plain words {insults[n % 300]} here", 1) for n in range(6000)]
+        + [(n, f"plain words {'quiet' if n % 2 else 'apple'} here", 0) for n in range(6000, 20000)],
+        "doc_id long, text string, label int")
+    model = fit_toxicity(docs, docs, label_col="label")
+    assert len(model.weights) == len(model.counter.stems) + 3
+    assert model.score(pd.Series([f"some {insult} there" for insult in insults])).min() > 0.7
+    assert model.score(pd.Series(["some quiet there", "", None])).max() < 0.3
+
+
+def test_sparse_rows_calculate_like_full_ones():
+    rng = np.random.default_rng(2)
+    full = rng.random((50, 7)) * (rng.random((50, 7)) < 0.3)
+    rows, by_row, by_column = SparseRows.of(full), rng.random(50), rng.random(7)
+    assert np.allclose(rows.by_row(by_column), full @ by_column)
+    assert np.allclose(rows.by_column(by_row), full.T @ by_row)
+    assert np.allclose(rows.products(by_row), (full * by_row[:, None]).T @ full)
+
+
 def test_short_insults_are_found_without_false_alarms(spark):
     docs = corpus(spark, lambda text, rng: text[:40] + ["qib"] * 3 + text[40:])
     scored = with_toxicity(docs, fit_toxicity(docs, docs.where("doc_id % 3 <> 1"), label_col="label"))
@@ -85,8 +117,7 @@ def test_no_labels_still_give_scores(documents, spark):
 def test_label_model_trusts_voters_that_agree():
     rng = np.random.default_rng(6)
     truth = rng.random(4000) < 0.15
-    counts = np.column_stack([*[(rng.random(4000) < np.where(truth, 0.6, 0.01)) * 1.0 for _ in range(6)],
-                              np.ones(4000)])
-    guess = label_model(cast_votes(counts), 0.15)
+    counts = np.column_stack([(rng.random(4000) < np.where(truth, 0.6, 0.01)) * 1.0 for _ in range(6)])
+    guess = label_model(cast_votes(SparseRows.of(counts), np.ones(4000)), 0.15)
     assert ((guess > 0.5) == truth).mean() == pytest.approx(1, abs=0.02)
     assert pd.Series(guess).between(0, 1).all()
