@@ -51,20 +51,50 @@ def warc_record(key: int | None, url: str | None, payload: bytes, length: int, d
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def parse_record(data: bytes) -> dict:
-    """Page id (None if a UUID names the record), type, digest (hex), payload length and payload of one record."""
+def _headers(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name."""
+    parts = (line.decode("utf-8", "replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in parts}
+
+
+def _hex_digest(stated: str) -> str | None:
+    """A stated SHA-1 in hex, whether it is written in base 32 or 16; None for other digests."""
+    kind, _, value = stated.partition(":")
+    if kind.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
+def parse_record(data: bytes) -> dict | None:
+    """One response or revisit record; None for records of other types, which hold no page.
+
+    ``id`` and ``refers_to`` are page ids, None where other software or a UUID named the
+    record; ``record_id`` and ``refers_to_record`` are the full names. Payloads are as
+    they were transferred. A response's digest is that of its payload, and a stated one
+    that differs is an error. For revisits, digest and length are as stated, or None.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = int(dict(x.split(b": ", 1) for x in http.split(b"\r\n")[1:])[b"Content-Length"])
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    page = lambda name: int(fields[name][10:-1]) if fields.get(name, "").startswith("<urn:page:") else None
-    if fields["WARC-Type"] == "response" and (hashlib.sha1(payload).hexdigest(), len(payload)) != (digest, length):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    return {"id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "payload_digest": digest,
-            "payload_bytes": length, "refers_to": page("WARC-Refers-To"),
-            "url": fields["WARC-Target-URI"], "payload": payload if fields["WARC-Type"] == "response" else None}
+    fields = _headers(head.split(b"\r\n")[1:])
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    block = rest[:int(fields["content-length"])]
+    http, payload = {}, block
+    if block.startswith(b"HTTP/"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = _headers(lines.split(b"\r\n")[1:])
+    digest, length = _hex_digest(fields.get("warc-payload-digest", "")), http.get("content-length")
+    if kind == "response":
+        stated, digest, length = digest, hashlib.sha1(payload).hexdigest(), len(payload)
+        # Others may state the digest of a payload whose transfer coding was taken off.
+        if stated not in (None, digest) and "transfer-encoding" not in http:
+            raise ValueError(f"damaged record {fields.get('warc-record-id')}")
+    name = lambda field: fields[field].strip("<>") if field in fields else None
+    page = lambda field: int(name(field)[9:]) if (name(field) or "").startswith("urn:page:") else None
+    return {"id": page("warc-record-id"), "record_type": kind, "payload_digest": digest,
+            "payload_bytes": None if length is None else int(length), "refers_to": page("warc-refers-to"),
+            "record_id": name("warc-record-id"), "refers_to_record": name("warc-refers-to"),
+            "url": name("warc-target-uri"), "payload": payload if kind == "response" else None}
 
 
 def unpacked(data: bytes, step: int = 1 << 16) -> Iterator[bytes]:
@@ -113,6 +143,26 @@ def zip_members(file, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
+def index_places(file, members: dict[str, tuple[int, int]]) -> list[tuple[str | None, int]]:
+    """(archive, offset) of the records that a package's stored indexes name.
+
+    Index lines end with a JSON object; other lines and other kinds of index are passed
+    over, since records are found without them too. The archive is None where none is named.
+    """
+    places = []
+    for name, (start, length) in members.items():
+        kind = name.removesuffix(".gz").rsplit(".", 1)[-1]
+        if not name.startswith("indexes/") or kind not in ("jsonl", "cdx", "cdxj"):
+            continue
+        file.seek(start)
+        data = file.read(length)
+        for line in (b"".join(unpacked(data)) if name.endswith(".gz") else data).splitlines():
+            place = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+            if "offset" in place:
+                places.append((place.get("filename"), int(place["offset"])))
+    return places
+
+
 def write_packages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", id_col: str = "page_id",
                    url_col: str = "url", body_col: str = "html", least_bytes: int = 1000,
                    package_bytes: int = 1 << 30) -> DataFrame:
@@ -127,11 +177,20 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     body = F.coalesce(F.col(body_col), F.lit("")).cast("binary")
     full = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), body.alias("body"), F.sha1(body).alias("digest"))
-    repeated = (full.where(F.octet_length("body") >= least_bytes).groupBy("digest")
-                .agg(F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    full = full.withColumn("same", F.when(F.octet_length("body") >= least_bytes, F.sha2("body", 256)))
+    repeated = materialize(full.where("same is not null").groupBy("same").agg(
+        F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # Fewer than 1000 payloads can hold over a thousandth of the repeats each. They are sent to every task,
+    # so that their rows need not meet in one; only rows of other payloads are joined by payload.
+    common = F.col("n") * 1000 > (repeated.agg(F.sum("n")).first()[0] or 0)
+    often = F.broadcast(repeated.where(common).select("same", F.col("last").alias("often")))
+    full = full.join(often, "same", "left").withColumn(
+        "same", F.when(F.col("same").isNotNull() & F.col("often").isNull(), F.col("same")).otherwise(
+            F.concat(F.lit("row "), F.xxhash64("id", "url"))))
     # Ids travel as text, since pandas would turn a column of numbers and nulls into floats.
     revisits = F.col("last").isNotNull() & ~F.col("last").eqNullSafe(F.col("id"))
-    records = full.join(repeated, "digest", "left").select(
+    records = full.join(repeated.where(~common).select("same", "last"), "same", "left").withColumn(
+        "last", F.coalesce("often", "last")).select(
         F.col("id").cast("string").alias("id"), "url", "digest",
         F.when(revisits, F.col("last").cast("string")).alias("refers_to"), F.when(~revisits, F.col("body")).alias("body"),
         F.octet_length("body").alias("length"))
@@ -168,10 +227,12 @@ def _dealt(places: DataFrame, per_task: int) -> DataFrame:
 
 
 def read_packages(packages: DataFrame, range_bytes: int = 1 << 22, payloads: bool = True) -> DataFrame:
-    """One row per record of the packages named in column ``package``.
+    """One row per response or revisit record of the packages named in column ``package``.
 
-    The index of a package is cut into ranges of about ``range_bytes``, which are
-    dealt to tasks and read one by one. A package without an index is read whole.
+    Every stored ``archive/*.warc.gz`` member is read, whoever wrote the package; records
+    of other types, such as requests, are passed over. Indexes say where records begin;
+    members are cut there into ranges of about ``range_bytes``, which are dealt to tasks
+    and read one by one. A member that no index covers is read whole.
     """
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,16 +240,17 @@ def read_packages(packages: DataFrame, range_bytes: int = 1 << 22, payloads: boo
                 store, inner = pafs.FileSystem.from_uri(path)
                 with store.open_input_file(inner) as file:
                     members = zip_members(file, file.size())
-                    start, length = members[RECORDS]
+                    archives = sorted(m for m in members if m.startswith("archive/") and m.endswith(".warc.gz"))
+                    places = index_places(file, members)
+                for name in archives:
+                    start, length = members[name]
                     cuts = [0]
-                    if INDEX in members:
-                        file.seek(members[INDEX][0])
-                        for line in file.read(members[INDEX][1]).splitlines():
-                            place = json.loads(line)
-                            if place["offset"] - cuts[-1] >= range_bytes:
-                                cuts.append(place["offset"])
-                yield pd.DataFrame({"package": path, "start": [start + c for c in cuts],
-                                    "length": [b - a for a, b in zip(cuts, [*cuts[1:], length])]})
+                    for at in sorted({at for archive, at in places if archive in (name.split("/")[-1], name)
+                                      or archive is None and len(archives) == 1}):
+                        if at - cuts[-1] >= range_bytes:
+                            cuts.append(at)
+                    yield pd.DataFrame({"package": path, "start": [start + c for c in cuts],
+                                        "length": [b - a for a, b in zip(cuts, [*cuts[1:], length])]})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -197,13 +259,14 @@ def read_packages(packages: DataFrame, range_bytes: int = 1 << 22, payloads: boo
                 with store.open_input_file(inner) as file:
                     file.seek(start)
                     data = file.read(length)
-                if found := [parse_record(record) for record in unpacked(data)]:
-                    yield pd.DataFrame({c: pd.Series([r[c] for r in found], dtype="Int64" if c in ("id", "refers_to") else None)
+                if found := [record for record in map(parse_record, unpacked(data)) if record]:
+                    yield pd.DataFrame({c: pd.Series([r[c] for r in found], dtype="Int64" if c in numbers else None)
                                         for c in columns})
 
-    columns = ["id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", *["payload"] * payloads]
-    schema = ("id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long"
-              + ", payload binary" * payloads)
+    numbers = ("id", "refers_to", "payload_bytes")
+    columns = ["id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "record_id",
+               "refers_to_record", *["payload"] * payloads]
+    schema = ", ".join(f"{c} {'long' if c in numbers else 'binary' if c == 'payload' else 'string'}" for c in columns)
     found = materialize(_dealt(packages.select("package"), 4).mapInPandas(
         locate, "package string, start long, length long"))
     return _dealt(found, 8).mapInPandas(read, schema)
