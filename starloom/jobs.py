@@ -291,6 +291,12 @@ def distinct_order_cube(spark: SparkSession, folder: str) -> DataFrame:
         return cube(wh)
 
 
+def look_up_order_lines(spark: SparkSession, folder: str, lookups: list[tuple[str, object]] | None = None) -> DataFrame:
+    """Order lines that have a value in a column, such as a customer or an order, from few files of the fact."""
+    from .plans.lookups import look_up_lines
+    return look_up_lines(Warehouse(spark, star_root(spark, folder, purpose="lookups")), lookups)
+
+
 def answer_sql_questions(spark: SparkSession, folder: str, questions: dict[str, str] | None = None) -> DataFrame:
     """Answers to business questions written in SQL over the stored star, one row per cell."""
     from .plans.questions import answer_questions
