@@ -3,8 +3,9 @@
 Alternates two steps until nothing changes: every node links its larger
 neighbours to its smallest one, then its smaller neighbours likewise. Each path
 shrinks by a constant factor, so the number of rounds grows with the logarithm of
-the longest path. Links stay distributed; the smallest neighbour is a map-side
-combined minimum, so a node with very many links never gathers in one task.
+the longest path. Links stay distributed, and the smallest neighbour is a map-side
+combined minimum. It meets the node's links in a join by node, where only adaptive
+execution splits a node with very many links.
 """
 
 from __future__ import annotations
