@@ -107,6 +107,9 @@ class Warehouse:
             raise FileNotFoundError(f"{table} version {version} is not published")
         return f"{self.path(table, version)}/{m['attempt']}"
 
+    def schema(self, table: str, version: str) -> StructType:
+        return StructType.fromJson(self._marker(table, version)["schema"])
+
     def write(self, df: DataFrame, table: str, version: str, fingerprint: str = "",
               partition_by: Iterable[str] = (), options: dict[str, str] | None = None,
               kept: dict[str, list[str]] | None = None) -> None:
@@ -134,6 +137,12 @@ class Warehouse:
         own = f"{version}/{marker['attempt']}"
         return {own: [n for n in self._list(f"{self.root}/{table}/{own}") if "=" in n], **marker["kept"]}
 
+    def partition_sizes(self, table: str, version: str) -> dict[str, int]:
+        """Bytes of each partition folder of a version, named ``version/attempt/partition``."""
+        size = lambda name: self._fs.getContentSummary(self._Path(f"{self.root}/{table}/{name}")).getLength()
+        return {f"{attempt}/{name}": size(f"{attempt}/{name}")
+                for attempt, names in self.partitions(table, version).items() for name in names}
+
     def files(self, table: str, version: str) -> dict[str, int]:
         """Files of a partitioned version with their bytes, named ``version/attempt/partition/file``."""
         return {f"{attempt}/{name}": size for attempt, names in self.partitions(table, version).items() if names
