@@ -46,6 +46,12 @@ def keep_first(df: DataFrame, key: Sequence[str], order_col: str,
                     *[F.col(f"_first.{a}").alias(a) for a in attrs]))
 
 
+def rows_before(counts: DataFrame) -> DataFrame:
+    """(_part, _offset): rows in earlier partitions, from rows ``_n`` per ``_part``; small enough to broadcast."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+
+
 def number_sorted(ranged: DataFrame, key_name: str, start: int = 0) -> DataFrame:
     """Number the rows of a materialized, range-partitioned, sorted frame 1..n (+start).
 
@@ -56,12 +62,10 @@ def number_sorted(ranged: DataFrame, key_name: str, start: int = 0) -> DataFrame
     """
     counts = (ranged.select(F.spark_partition_id().alias("_part"))
               .groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = (ranged.withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS).cast("int")))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return (numbered.join(F.broadcast(offsets), "_part")
+    return (numbered.join(rows_before(counts), "_part")
             .withColumn(key_name, (F.lit(start) + F.col("_offset") + local + 1).cast("bigint"))
             .drop("_mid", "_part", "_offset"))
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_columns, date_key, days_between, year_of_key
-from ..operators.keyed import dense_keys, keep_first, materialize, merge_keyed, number_sorted
-from ..sources.extract import assess_extract, rejected_row_ids, rejected_values, valid_lines
+from ..operators.keyed import dense_keys, keep_first, materialize, merge_keyed
+from ..sources.extract import assess_extract, numbered_lines, rejected_row_ids, rejected_values, valid_lines
 from ..sources.warehouse import Warehouse, input_fingerprint, open_warehouse
 from ..tables import (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SHIP_MODE,
                       DIMENSIONS, FACT_LOOKUPS, FACT_ORDER_LINES, STAR_TABLES, TableSpec, conform)
@@ -225,8 +225,7 @@ def load_star(spark: SparkSession, raw_lines: DataFrame, root: str | Warehouse,
         if missing:
             raise RuntimeError(f"dimensions must be published before the fact: {missing}")
         dims = {s.name: wh.read(s.name, load_id) for s in DIMENSIONS}
-        numbered = number_sorted(valid_lines(lines()).sortWithinPartitions("row_id"), "order_line_key")
-        fact = resolve_keys(fact_columns(numbered), dims)
+        fact = resolve_keys(fact_columns(numbered_lines(lines(), "order_line_key")), dims)
         write_fact(wh, fact, load_id, fingerprint)
     names = [t.name for t in STAR_TABLES] + [QUARANTINE]
     if all(wh.is_published(n, load_id, fingerprint) for n in names):

@@ -8,12 +8,14 @@ The extract arrives as text (a Parquet table of strings or a Latin-1 CSV file).
 * checks every value against the type the star stores, and
 * parses dates and numbers.
 
-The result is range-partitioned and sorted by ``row_id`` and checkpointed, so
-the valid lines, the quarantine and the fact numbering all reuse one shuffle.
+The result is range-partitioned and sorted by ``row_id`` and staged as Parquet, so
+the valid lines, the quarantine and the fact numbering all reuse one shuffle and read
+only the columns they need.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import parse_mdy
-from ..operators.keyed import materialize
-from ..session import ensure_checkpointing
+from ..operators.keyed import rows_before
+from ..session import work_dir
 from ..tables import (CSV_HEADERS, EXTRACT_COLUMNS, EXTRACT_TEXT_COLUMNS, FRACTION,
                       MONEY, TYPED_LINE_COLUMNS)
 
@@ -118,10 +120,13 @@ def assess_extract(raw: DataFrame) -> DataFrame:
     ``_copies`` counts the distinct rows sharing the ``row_id`` (more than one is a
     conflict), ``_rows`` all delivered rows with it, ``_dups`` the copies of this
     exact row; ``_problems`` holds (column_name, reason, value) per column, null where
-    the value fits, and ``_valid`` is true when every value fits. The output is checkpointed, range-partitioned and sorted by
-    row_id; values are parsed afterwards by ``valid_lines``.
+    the value fits, and ``_valid`` is true when every value fits. ``_usable`` marks the lines that the star can hold.
+
+    The result is staged once as Parquet under the work folder, so every consumer reads only its columns, and usable
+    lines apart from others. Range ``_part`` of the row ids has one file of usable lines, in their order;
+    ``numbered_lines`` builds on that. Values are parsed afterwards by ``valid_lines``.
     """
-    ensure_checkpointing(raw.sparkSession)
+    spark = raw.sparkSession
     distinct_rows = (raw.select(*EXTRACT_COLUMNS).repartitionByRange("row_id")
                      .groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_dups")))
     per_id = Window.partitionBy("row_id")
@@ -131,14 +136,26 @@ def assess_extract(raw: DataFrame) -> DataFrame:
                 .withColumn("_rows", F.sum("_dups").over(per_id))
                 .withColumn("_problems", F.array(*checks))
                 .withColumn("_valid", reduce(lambda a, b: a & b, [c.isNull() for c in checks]))
-                .sortWithinPartitions("row_id"))
-    return materialize(assessed)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_usable", (F.col("_copies") == 1) & F.col("_valid"))
+                .sortWithinPartitions("_usable", "row_id"))
+    path = f"{work_dir(spark)}/starloom/{spark.sparkContext.applicationId}/staged-lines-{uuid.uuid4().hex}"
+    assessed.write.partitionBy("_usable").option("maxRecordsPerFile", 0).parquet(path)
+    return spark.read.schema(assessed.schema).parquet(path)
 
 
 def valid_lines(assessed: DataFrame) -> DataFrame:
     """Typed lines that the star can hold: one per row_id, no conflict, no bad value."""
-    return (assessed.where((F.col("_copies") == 1) & F.col("_valid"))
-            .select(*typed_columns()))
+    return assessed.where("_usable").select(*typed_columns())
+
+
+def numbered_lines(assessed: DataFrame, key_name: str) -> DataFrame:
+    """``valid_lines`` with ``key_name`` numbering them 1..n by row_id, from their places in the staged files."""
+    usable = assessed.where("_usable")
+    place = F.col("_metadata.row_index").alias("_place")
+    before = rows_before(usable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
+    return (usable.select(*typed_columns(), "_part", place).join(before, "_part")
+            .withColumn(key_name, F.col("_offset") + F.col("_place") + 1).drop("_part", "_place", "_offset"))
 
 
 def rejected_values(assessed: DataFrame) -> DataFrame:

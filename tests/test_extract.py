@@ -1,6 +1,6 @@
 from decimal import Decimal
 
-from starloom.sources.extract import (assess_extract, duplicate_source_rows, read_extract_csv,
+from starloom.sources.extract import (assess_extract, duplicate_source_rows, numbered_lines, read_extract_csv,
                                       rejected_values, valid_lines)
 
 from .lines import frame, line
@@ -53,3 +53,23 @@ def test_csv_reader_latin1_quotes_and_names(spark, scratch):
         fh.write(",".join(header) + "\n" + "\n".join(body) + "\n")
     r = valid_lines(assess_extract(read_extract_csv(spark, path))).first()
     assert r.product_name == 'Café 24" stand, oak' and r.postal_code == "05408" and r.row_id == 1
+
+
+def test_valid_lines_are_numbered_by_row_id_across_staged_files(spark):
+    rows = [line(n * 7 % 1000, quantity="x" if n % 5 == 0 else "2") for n in range(1000)]
+    small_ranges = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(small_ranges, "false")
+    try:
+        assessed = assess_extract(frame(spark, rows).repartition(8))
+    finally:
+        spark.conf.unset(small_ranges)
+    assert assessed.where("_usable").select("_part").distinct().count() > 1
+    got = numbered_lines(assessed, "line_key").orderBy("row_id").select("row_id", "line_key").collect()
+    assert [r.line_key for r in got] == list(range(1, 801))
+    assert valid_lines(assessed).count() == 800
+
+
+def test_consumers_read_only_their_columns_of_usable_lines(spark):
+    plan = valid_lines(assess_extract(frame(spark, [line(1)]))).select("customer_id")._jdf.queryExecution().toString()
+    scan = plan[plan.rindex("== Physical Plan =="):]
+    assert "ReadSchema: struct<customer_id:string>" in scan and "PartitionFilters: [isnotnull(_usable" in scan
