@@ -82,6 +82,9 @@ def close_pairs(prints: DataFrame, max_bits: int = 2, crowded: int = 512,
     ``prints`` has a column ``print`` of distinct values and a column ``key`` that
     both ends of a pair must share. ``left`` masks the bits not compared yet. Keys
     with more than ``crowded`` fingerprints are split by segments of the rest.
+
+    Spark takes the many filed variants for as small as the fingerprints they come
+    from, so joins name the sort-merge method: none of this is broadcast.
     """
     segments = _segments(left, max_bits // 2 + 1)
     variants = F.array(*[F.struct(F.lit(n).alias("segment"), F.lit(_signed(s & ~(1 << i))).alias("mask"))
@@ -90,11 +93,11 @@ def close_pairs(prints: DataFrame, max_bits: int = 2, crowded: int = 512,
         "print", F.col("v.segment").alias("segment"),
         F.xxhash64("key", "v.mask", F.col("print").bitwiseAND(F.col("v.mask"))).alias("key"))
     sizes = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = materialize(filed.join(sizes, "key"))
+    shared = materialize(filed.join(sizes.hint("merge"), "key"))
     final = bin(left).count("1") <= 16
     few = shared if final else shared.where(F.col("size") <= crowded)
     pairs = (few.select("key", F.col("print").alias("a"))
-             .join(few.select("key", F.col("print").alias("b")), "key")
+             .join(few.select("key", F.col("print").alias("b")).hint("merge"), "key")
              .where((F.col("a") < F.col("b")) &
                     (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
              .select("a", "b"))
@@ -119,8 +122,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = materialize(printed.groupBy("print").agg(F.min("id").alias("least")))
     pairs = close_pairs(classes.select("print", F.lit(0).alias("key")), max_bits)
     reached = connected_components(pairs)
-    grouped = classes.join(reached, classes["print"] == reached["node"], "left").select(
+    grouped = classes.join(reached.hint("merge"), classes["print"] == reached["node"], "left").select(
         "print", "least", F.coalesce("component", "print").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("least").alias("component"))
-    named = grouped.select("print", "group").join(smallest, "group")
-    return printed.join(named, "print").select("id", "print", "component")
+    named = grouped.select("print", "group").join(smallest.hint("merge"), "group")
+    return printed.join(named.hint("merge"), "print").select("id", "print", "component")

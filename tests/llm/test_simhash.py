@@ -5,9 +5,11 @@ import pandas as pd
 import xxhash
 
 from corpus_pipeline import drop_near_copies
+from starloom.llm import simhash
 from starloom.llm.components import connected_components
 from starloom.llm.simhash import close_pairs, fingerprint, near_duplicates
 from starloom.llm.words import word_runs
+from starloom.operators.keyed import materialize
 
 
 def plain_fingerprint(text):
@@ -47,6 +49,26 @@ def test_close_pairs_equal_brute_force_also_in_crowded_buckets(spark):
         assert got == brute_pairs(prints, 2)
 
 
+def noted_plans(monkeypatch, module):
+    """Plans of all tables that a module stores from now on."""
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+    monkeypatch.setattr(module, "materialize", noted)
+    return plans
+
+
+def test_comparing_fingerprints_broadcasts_no_table(spark, documents, monkeypatch, scratch):
+    documents(*[(n, f"a b c d e f {n % 3}") for n in range(9)]).write.parquet(f"{scratch}/documents")
+    plans = noted_plans(monkeypatch, simhash)
+    linked = near_duplicates(spark.read.parquet(f"{scratch}/documents"))
+    plans.append(linked._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_documents_are_linked_to_the_smallest_id(documents):
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(9, text), (4, text), (4, text), (7, text.upper()), (3, None), (5, ""), (6, "quite another text here")]
