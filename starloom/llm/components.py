@@ -4,8 +4,8 @@ Alternates two steps until nothing changes: every node links its larger
 neighbours to its smallest one, then its smaller neighbours likewise. Each path
 shrinks by a constant factor, so the number of rounds grows with the logarithm of
 the longest path. Links stay distributed, and the smallest neighbour is a map-side
-combined minimum. It meets the node's links in a join by node, where only adaptive
-execution splits a node with very many links.
+combined minimum. It meets the node's links in a sort-merge join by node, so nothing is
+broadcast; only adaptive execution splits a node with very many links.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def _relink(links: DataFrame, larger: bool) -> DataFrame:
     around = links if not larger else links.union(links.select(F.col("b"), F.col("a")))
     least = around.groupBy("a").agg(F.min("b").alias("least")).select(
         "a", F.least("a", "least").alias("least"))
-    moved = around.join(least, "a").select("a", "b", "least")
+    moved = around.join(least.hint("merge"), "a").select("a", "b", "least")
     if larger:
         out = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

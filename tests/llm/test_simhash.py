@@ -5,7 +5,7 @@ import pandas as pd
 import xxhash
 
 from corpus_pipeline import drop_near_copies
-from starloom.llm import simhash
+from starloom.llm import components, simhash
 from starloom.llm.components import connected_components
 from starloom.llm.simhash import close_pairs, fingerprint, near_duplicates
 from starloom.llm.words import word_runs
@@ -110,3 +110,12 @@ def test_components_of_random_graphs(spark):
         n for x, y in links.to_numpy().tolist() if x != y for n in (x, y)}
     got = sorted(map(tuple, connected_components(spark.createDataFrame(links)).collect()))
     assert got == sorted((n, root(n)) for n in parent if n not in alone)
+
+
+def test_the_component_search_broadcasts_no_links(spark, monkeypatch, scratch):
+    spark.range(40).selectExpr("id AS x", "id + 1 AS y").write.parquet(f"{scratch}/links")
+    plans = noted_plans(monkeypatch, components)
+    got = connected_components(spark.read.parquet(f"{scratch}/links")).collect()
+    assert sorted(map(tuple, got)) == [(n, 0) for n in range(41)]
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
