@@ -143,3 +143,13 @@ def test_replaced_input_is_loaded_anew_in_the_same_session(spark, scratch):
     assert jobs.order_count(spark, scratch).first()[0] == 1
     frame(spark, [line(1), line(2, order_id="OR-2")]).write.mode("overwrite").parquet(path)
     assert jobs.order_count(spark, scratch).first()[0] == 2
+
+
+def test_customers_are_looked_up_without_shuffling_names(spark):
+    names = ["customer_id", "product_id", "product_name", "postal_code", "city", "ship_mode"]
+    facts = spark.createDataFrame([(1, *names)], ["source_row_id", *names])
+    plan = resolve_keys(facts, {t.name: t.empty(spark) for t in STAR_TABLES}).select(
+        "source_row_id", "customer_key", "product_key", "geography_key", "ship_mode_key")
+    lines = plan._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in lines if "Join" in line]
+    assert "customer_id" in joins[0] and "ship_mode" in joins[-1]
