@@ -20,6 +20,21 @@ def test_keep_first_takes_lowest_ordinal(spark):
     assert got == {"a": (1, "y"), "b": (2, "z")}
 
 
+def test_keep_first_combines_rows_in_hash_maps_without_sorting_them(spark):
+    df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y")], "k string, o long, v string")
+    plan = keep_first(df, ["k"], "o", ["v"])._jdf.queryExecution().sparkPlan().toString()
+    rows_first_reach = plan.strip().splitlines()[-2]
+    assert "HashAggregate(keys=[k" in rows_first_reach and "partial_min(o" in rows_first_reach
+
+
+def test_keep_first_compares_attributes_where_ordinals_tie_or_are_null(spark):
+    df = spark.createDataFrame([("a", 1, "y"), ("a", 1, "x"), ("b", None, "w"), ("b", 2, "z"), ("c", None, None),
+                                (None, 5, "n")], "k string, o long, v string")
+    got = {r.k: (r.first_row_id, r.v) for r in keep_first(df, ["k"], "o", ["v"]).collect()}
+    least = df.groupBy("k").agg(F.min(F.struct("o", "v")).alias("m")).select("k", "m.*").collect()
+    assert got == {r.k: (r.o, r.v) for r in least}
+
+
 def test_merge_keeps_keys_and_labels_outcomes(spark):
     stored = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")], "key long, nk string, v string")
     batch = spark.createDataFrame([("b", "y", 10), ("c", "changed", 11), ("e", "n2", 13), ("d", "n1", 12)],
