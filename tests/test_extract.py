@@ -73,3 +73,10 @@ def test_consumers_read_only_their_columns_of_usable_lines(spark):
     plan = valid_lines(assess_extract(frame(spark, [line(1)]))).select("customer_id")._jdf.queryExecution().toString()
     scan = plan[plan.rindex("== Physical Plan =="):]
     assert "ReadSchema: struct<customer_id:string>" in scan and "PartitionFilters: [isnotnull(_usable" in scan
+
+
+def test_dates_and_numbers_are_parsed_once_when_lines_are_staged(spark):
+    lines = valid_lines(assess_extract(frame(spark, [line(1)]))).select("order_date", "sales", "quantity", "discount")
+    plan = lines._jdf.queryExecution().toString()
+    assert "RLIKE" not in plan and "cast(" not in plan.lower()
+    assert [type(v).__name__ for v in lines.first()] == ["date", "Decimal", "int", "Decimal"]
