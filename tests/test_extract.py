@@ -1,7 +1,7 @@
 from decimal import Decimal
 
-from starloom.sources.extract import (assess_extract, duplicate_source_rows, numbered_lines, read_extract_csv,
-                                      rejected_values, valid_lines)
+from starloom.sources.extract import (assess_extract, collapse_copies, duplicate_source_rows, numbered_lines,
+                                      read_extract_csv, rejected_values, valid_lines)
 
 from .lines import frame, line
 
@@ -33,6 +33,20 @@ def test_copies_collapse_and_conflicts_are_rejected(spark):
     assert dups == {1: (2, True), 2: (2, False)}
 
 
+def test_copies_that_differ_in_a_missing_value_are_a_conflict(spark):
+    rows = [line(1, segment=None), line(1, segment=None), line(1), line(2, city=None), line(2, city=None), line(3)]
+    a = assess_extract(frame(spark, rows))
+    got = {(r.row_id, r.column_name): r.reason for r in rejected_values(a).collect()}
+    assert got == {(1, "segment"): "conflict", (2, "city"): "missing"}
+    dups = {r.row_id: (r.copies, r.identical) for r in duplicate_source_rows(a).collect()}
+    assert dups == {1: (3, False), 2: (2, True)}
+
+
+def test_lines_are_sorted_by_row_id_and_not_grouped_by_their_text(spark):
+    plan = collapse_copies(frame(spark, [line(1), line(1), line(2)]))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange ") == 1 and plan.count(" Sort ") == 1
+
+
 def test_typed_values_round_and_keep_text(spark):
     rows = [line(1, sales="0.00005", profit="-3.04125", discount="0"), line(2, order_date="01/08/2016")]
     got = {r.row_id: r for r in valid_lines(assess_extract(frame(spark, rows))).collect()}
